@@ -8,6 +8,7 @@ from batchlens.functions.parsing import (
     event_time,
     has_non_space,
     month_name,
+    month_name_of,
     month_number,
     strict_int,
     text_before_colon,
@@ -18,7 +19,7 @@ from batchlens.functions.text import (
     NOT_LETTER_OR_SPACE,
     clean_line,
     code_point_length,
-    is_blank_cleaned,
+    has_ascii_letter,
     space_pieces,
 )
 
@@ -32,8 +33,9 @@ __all__ = [
     "code_point_length",
     "event_time",
     "has_non_space",
-    "is_blank_cleaned",
+    "has_ascii_letter",
     "month_name",
+    "month_name_of",
     "month_number",
     "space_pieces",
     "strict_int",

@@ -46,9 +46,19 @@ def event_time(c: Column | str) -> Column:
     return F.when(c.rlike(DATETIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def month_name_of(number: Column | str) -> Column:
+    """Full English name of a month number 1..12; NULL otherwise."""
+    n = _col(number)
+    return F.when(n.between(1, 12), F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), n))
+
+
 def month_name(ts: Column | str) -> Column:
-    """Full English month name of a timestamp (NULL stays NULL)."""
-    return F.date_format(_col(ts), "MMMM")
+    """Full English month name of a timestamp (NULL stays NULL).
+
+    Taken from the month number rather than by formatting, which is cheaper
+    and never depends on the session time zone.
+    """
+    return month_name_of(F.month(_col(ts)))
 
 
 def month_number(ts: Column | str) -> Column:

@@ -26,9 +26,14 @@ def clean_line(c: Column | str) -> Column:
     return F.lower(F.regexp_replace(_col(c), NOT_LETTER_OR_SPACE, ""))
 
 
-def is_blank_cleaned(cleaned: Column | str) -> Column:
-    """True for a cleaned line with no letter, i.e. only whitespace or empty."""
-    return ~_col(cleaned).rlike("[a-z]")
+def has_ascii_letter(c: Column | str) -> Column:
+    """True when the text holds an ASCII letter.
+
+    Cleaning keeps exactly the ASCII letters and whitespace, so a line is
+    blank after cleaning exactly when it has no ASCII letter. Testing the raw
+    line avoids running the cleaning twice and can be pushed to the scan.
+    """
+    return _col(c).rlike("[A-Za-z]")
 
 
 def space_pieces(c: Column | str) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -48,8 +49,6 @@ def register_pass_function(spark: SparkSession, name: str = "passed", passing: s
     prefer :func:`pass_flag` in plans, since a built-in comparison stays in
     generated code and can be pushed into scans.
     """
-    import pandas as pd
-
     @F.pandas_udf(BooleanType())
     def passed(grades: pd.Series) -> pd.Series:
         result = grades == passing

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.functions.text import clean_line, code_point_length, is_blank_cleaned, space_pieces
+from batchlens.functions.text import clean_line, code_point_length, has_ascii_letter, space_pieces
 from batchlens.operators.lookup import broadcast_if_bounded
 from batchlens.operators.ranking import top_k, top_k_per_group
 
@@ -40,10 +40,8 @@ def subtitle_words(
     ``keep`` names input columns carried beside each word (e.g. ``course_id``).
     Returns ``(*keep, word)``.
     """
-    cleaned = lines.select(*keep, clean_line(line_col).alias("cleaned"))
-    words = cleaned.filter(~is_blank_cleaned("cleaned")).select(
-        *keep, F.explode(space_pieces("cleaned")).alias("word")
-    )
+    cleaned = lines.filter(has_ascii_letter(line_col)).select(*keep, clean_line(line_col).alias("cleaned"))
+    words = cleaned.select(*keep, F.explode(space_pieces("cleaned")).alias("word"))
     return words.filter(code_point_length("word") >= max(min_length, 1))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from batchlens.functions.parsing import (
     MONTH_NAMES,
     event_time,
-    month_name,
+    month_name_of,
     month_number,
     text_before_colon,
 )
@@ -61,23 +61,16 @@ def token_counts(lines: DataFrame, min_length: int = 2) -> DataFrame:
 # ---------------------------------------------------------------- log records
 
 
-def name_of_month(number_col: str):
-    """English month name for a month number 1..12 (NULL stays NULL)."""
-    n = F.col(number_col)
-    return F.when(n.between(1, 12), F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), n))
-
-
 def with_event_time(records: DataFrame) -> DataFrame:
     """Add ``event_time``, ``month``, ``month_number`` and ``year`` from ``datetime``.
 
     Rows whose datetime is NULL or not a valid ``Y-M-D h:m:s`` calendar
     moment get NULL in all four.
     """
-    ts = event_time("datetime")
     return (
-        records.withColumn("event_time", ts)
-        .withColumn("month", month_name("event_time"))
+        records.withColumn("event_time", event_time("datetime"))
         .withColumn("month_number", month_number("event_time"))
+        .withColumn("month", month_name_of("month_number"))
         .withColumn("year", F.year("event_time"))
     )
 
@@ -105,7 +98,7 @@ def monthly_counts(records: DataFrame) -> DataFrame:
         with_event_time(records)
         .groupBy("level", "month_number")
         .agg(F.count(F.lit(1)).alias("total"))
-        .withColumn("month", name_of_month("month_number"))
+        .withColumn("month", month_name_of("month_number"))
         .select("level", "month_number", "month", "total")
     )
 
@@ -177,7 +170,7 @@ def level_year_month_report(records: DataFrame) -> DataFrame:
         .filter(F.col("event_time").isNotNull())
         .groupBy("level", "year", "month_number")
         .agg(F.count(F.lit(1)).alias("total"))
-        .withColumn("month", name_of_month("month_number"))
+        .withColumn("month", month_name_of("month_number"))
     )
     return counts.orderBy(
         "year", "month_number", F.col("level").asc_nulls_first()
@@ -201,7 +194,7 @@ def clean_monthly_report(records: DataFrame) -> DataFrame:
         tidy.filter((F.col("level") != "") & F.col("event_time").isNotNull())
         .groupBy("level", "month_number")
         .agg(F.count(F.lit(1)).alias("total"))
-        .withColumn("month", name_of_month("month_number"))
+        .withColumn("month", month_name_of("month_number"))
     )
     return counts.orderBy("month_number", "level").select("level", "month_number", "month", "total")
 

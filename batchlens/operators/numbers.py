@@ -32,12 +32,12 @@ def number_summary(numbers: DataFrame, value_col: str = "value") -> DataFrame:
     """Row count, total, and the count taken again as a sum of ones.
 
     Returns one row ``(value_count, value_total, ones_total)``; the two counts
-    include rows whose value is NULL and are always equal.
+    include rows whose value is NULL and are always equal, 0 for no rows.
     """
     return numbers.agg(
         F.count(F.lit(1)).alias("value_count"),
         exact_total(value_col).alias("value_total"),
-        F.sum(F.lit(1)).cast("bigint").alias("ones_total"),
+        F.coalesce(F.sum(F.lit(1)), F.lit(0)).cast("bigint").alias("ones_total"),
     )
 
 

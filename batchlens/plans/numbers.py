@@ -15,7 +15,7 @@ def number_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 NUMBER_SUMMARY_SQL = """
 SELECT count(*) AS value_count,
-       CAST(sum(CAST(value AS DECIMAL(38,10))) AS DOUBLE) AS value_total,
+       CAST(sum(CAST(CAST(value AS VARCHAR) AS DECIMAL(38,10))) AS DOUBLE) AS value_total,
        CAST(sum(1) AS BIGINT) AS ones_total
 FROM readings
 """
@@ -43,7 +43,7 @@ SELECT count(value) AS value_count,
        count(*) - count(value) AS null_count,
        min(value) AS min_value,
        max(value) AS max_value,
-       CAST(sum(CAST(value AS DECIMAL(38,10))) AS DOUBLE) / count(value) AS mean_value,
+       CAST(sum(CAST(CAST(value AS VARCHAR) AS DECIMAL(38,10))) AS DOUBLE) / count(value) AS mean_value,
        stddev_samp(value) AS stddev_value
 FROM readings
 """
