@@ -7,14 +7,17 @@ while one user may own a large share of all visit tallies.
 To keep that hot key from landing in a single task, the outer joins are
 split into parts that Spark can balance:
 
-* matched pairs come from an inner join, where adaptive execution can split
-  an oversized visit-side partition and replicate the one matching user row;
+* visit rows with a key meet users in an inner or left outer join with the
+  visit side streamed; for these join types adaptive execution can split an
+  oversized visit-side partition and replicate the one matching user row;
 * unmatched users come from an anti join against the *distinct* visit keys,
   which Spark reduces map-side, so the hot key sends one row per task;
-* unmatched visit rows come from an anti join with the visit side streamed;
 * visit rows with a NULL key never reach a shuffle: they are unmatched by
   definition and are appended directly.
 
+A right or full outer join would have to keep the visit side whole per key,
+which adaptive execution cannot split, so neither is used.
+
 The parts are disjoint and are combined with ``unionByName`` (no shuffle).
 """
 
@@ -46,9 +49,11 @@ def _users_without_visits(visits: DataFrame, users: DataFrame) -> DataFrame:
     return users.join(_visit_keys(visits), "user_id", "left_anti")
 
 
-def _visits_without_users(visits: DataFrame, users: DataFrame) -> DataFrame:
-    keyed = visits.filter(F.col("user_id").isNotNull()).join(users.select("user_id"), "user_id", "left_anti")
-    return keyed.unionByName(visits.filter(F.col("user_id").isNull()))
+def _visits_with_users(visits: DataFrame, users: DataFrame) -> DataFrame:
+    """Every visit row with its user's name (NULL when unmatched or keyless)."""
+    keyed = visits.filter(F.col("user_id").isNotNull()).join(users, "user_id", "left")
+    keyless = visits.filter(F.col("user_id").isNull()).withColumn("name", F.lit(None).cast("string"))
+    return keyed.select("user_id", "visits", "name").unionByName(keyless.select("user_id", "visits", "name"))
 
 
 def join_inner(visits: DataFrame, users: DataFrame) -> DataFrame:
@@ -58,11 +63,7 @@ def join_inner(visits: DataFrame, users: DataFrame) -> DataFrame:
 
 def join_left(visits: DataFrame, users: DataFrame) -> DataFrame:
     """Every visit row; name upper-cased, ``BLANK`` when the user is unknown."""
-    matched = _pairs(visits, users)
-    unmatched = _visits_without_users(visits, users).select(
-        "user_id", "visits", F.lit(None).cast("string").alias("name")
-    )
-    both = matched.unionByName(unmatched)
+    both = _visits_with_users(visits, users)
     return both.select("user_id", "visits", _named(F.col("name")).alias("name"))
 
 
@@ -84,14 +85,10 @@ def join_full(visits: DataFrame, users: DataFrame) -> DataFrame:
     Names are upper-cased with ``BLANK`` for a missing user or name; visits
     are 0 for a user without tallies. Row count = left + right - inner.
     """
-    matched = _pairs(visits, users)
-    lone_visits = _visits_without_users(visits, users).select(
-        "user_id", "visits", F.lit(None).cast("string").alias("name")
-    )
     lone_users = _users_without_visits(visits, users).select(
         "user_id", F.lit(MISSING_VISITS).cast("int").alias("visits"), "name"
     )
-    both = matched.unionByName(lone_visits).unionByName(lone_users)
+    both = _visits_with_users(visits, users).unionByName(lone_users)
     return both.select("user_id", "visits", _named(F.col("name")).alias("name"))
 
 
