@@ -20,6 +20,7 @@ from batchlens.functions.text import (
     clean_line,
     code_point_length,
     has_ascii_letter,
+    has_visible_text,
     space_pieces,
 )
 
@@ -34,6 +35,7 @@ __all__ = [
     "event_time",
     "has_non_space",
     "has_ascii_letter",
+    "has_visible_text",
     "month_name",
     "month_name_of",
     "month_number",

@@ -36,6 +36,16 @@ def has_ascii_letter(c: Column | str) -> Column:
     return _col(c).rlike("[A-Za-z]")
 
 
+def has_visible_text(c: Column | str) -> Column:
+    """True when the text holds a character that is not whitespace.
+
+    Whitespace follows Java's definition (tabs, line breaks, form feeds,
+    Unicode space separators and the ASCII separator controls), so a line of
+    only tabs counts as blank, which trimming spaces alone would miss.
+    """
+    return _col(c).rlike(r"\P{javaWhitespace}")
+
+
 def space_pieces(c: Column | str) -> Column:
     """Split on the single space character; repeated spaces give ''."""
     return F.split(_col(c), " ", -1)

@@ -189,6 +189,31 @@ def pass_rate(exams: DataFrame, passing: str = PASSING_GRADE) -> DataFrame:
     )
 
 
+# Grades reported by the grade mix, best first.
+GRADES = ("A+", "A", "B", "C", "F")
+
+
+def center_grade_mix(exams: DataFrame, grades: Sequence[str] = GRADES) -> DataFrame:
+    """Share of each grade among graded rows, per exam centre and parsed year.
+
+    Returns ``(exam_center_id, year_value, graded, share_<grade>...)`` where
+    the share columns are named ``share_a_plus``, ``share_a`` and so on;
+    grades are matched exactly, so ``'a+'`` counts toward no share. One
+    aggregation with a conditional count per grade.
+    """
+    graded = F.count("grade")
+
+    def share(grade: str):
+        name = "share_" + grade.lower().replace("+", "_plus")
+        return F.try_divide(
+            F.count_if(F.col("grade") == grade).cast("double"), F.when(graded > 0, graded).cast("double")
+        ).alias(name)
+
+    return exams.groupBy("exam_center_id", to_int("year").alias("year_value")).agg(
+        graded.alias("graded"), *[share(g) for g in grades]
+    )
+
+
 def counts_by_subject_year(exams: DataFrame) -> DataFrame:
     """Rows per subject and year as written: ``(subject, year, total)``."""
     return exams.groupBy("subject", "year").agg(F.count(F.lit(1)).alias("total"))

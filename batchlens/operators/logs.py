@@ -81,11 +81,15 @@ def month_projection(records: DataFrame) -> DataFrame:
 
 
 def level_month_counts(records: DataFrame) -> DataFrame:
-    """Records per level and month name: ``(level, month, total)``."""
-    return (
-        with_event_time(records)
-        .groupBy("level", "month")
-        .agg(F.count(F.lit(1)).alias("total"))
+    """Records per level and month name: ``(level, month, total)``.
+
+    Stated in SQL over the parsed records; ``spark.sql`` registers the
+    DataFrame argument as a view private to this query, so no view of the
+    caller's is replaced. Catalyst plans it exactly like the DataFrame form.
+    """
+    return records.sparkSession.sql(
+        "SELECT level, month, count(1) AS total FROM {logs} GROUP BY level, month",
+        logs=with_event_time(records),
     )
 
 
@@ -204,10 +208,33 @@ def level_datetime_counts(records: DataFrame) -> DataFrame:
 
     Returns ``(level, datetime_count)`` sorted by level, NULL first.
     """
+    return records.sparkSession.sql(
+        "SELECT level, count(datetime) AS datetime_count FROM {logs} GROUP BY level ORDER BY level NULLS FIRST",
+        logs=records,
+    )
+
+
+def arrival_delay_report(records: DataFrame) -> DataFrame:
+    """How late valid log records reached the collector, per event month.
+
+    Returns ``(year, month_number, records, over_hour, over_day, over_week,
+    max_delay_seconds)``: the delay is ``arrived`` minus the event time, and
+    the three counts are the records delayed by more than an hour, a day and
+    a week. This is the figure to look at when choosing how much lateness a
+    streaming window should allow.
+    """
+    dated = with_event_time(records).filter(F.col("event_time").isNotNull() & F.col("arrived").isNotNull())
+    delay = F.timestamp_diff("SECOND", F.col("event_time"), F.col("arrived"))
     return (
-        records.groupBy("level")
-        .agg(F.count("datetime").alias("datetime_count"))
-        .orderBy(F.col("level").asc_nulls_first())
+        dated.withColumn("delay", delay)
+        .groupBy("year", "month_number")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(F.col("delay") > 3600).alias("over_hour"),
+            F.count_if(F.col("delay") > 86400).alias("over_day"),
+            F.count_if(F.col("delay") > 7 * 86400).alias("over_week"),
+            F.max("delay").alias("max_delay_seconds"),
+        )
     )
 
 

@@ -146,6 +146,22 @@ FROM exam_results GROUP BY subject, year_value
 """
 
 
+def exam_center_grade_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each grade per exam centre and parsed year."""
+    return exams.center_grade_mix(_exams(spark, tables_dir))
+
+
+EXAM_CENTER_GRADE_MIX_SQL = f"""
+SELECT exam_center_id, {int_sql('year')} AS year_value, count(grade) AS graded,
+""" + ",\n".join(
+    f"CASE WHEN count(grade) > 0 THEN (count(*) FILTER (WHERE grade = '{g}')) / count(grade) END "
+    f"AS share_{g.lower().replace('+', '_plus')}"
+    for g in exams.GRADES
+) + """
+FROM exam_results GROUP BY exam_center_id, year_value
+"""
+
+
 def exam_counts_by_subject_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per subject and year as written."""
     return exams.counts_by_subject_year(_exams(spark, tables_dir))

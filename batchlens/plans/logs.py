@@ -172,6 +172,23 @@ SELECT level, month, month_number FROM months
 """
 
 
+def arrival_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event month: valid records delayed by over an hour, a day and a week."""
+    return logs.arrival_delay_report(_records(spark, tables_dir))
+
+
+ARRIVAL_DELAY_REPORT_SQL = DATED_LOGS_CTE + """
+, delays AS (SELECT year, month_number, date_diff('second', event_time, arrived) AS delay
+             FROM months WHERE event_time IS NOT NULL AND arrived IS NOT NULL)
+SELECT year, month_number, count(*) AS records,
+       count(*) FILTER (WHERE delay > 3600) AS over_hour,
+       count(*) FILTER (WHERE delay > 86400) AS over_day,
+       count(*) FILTER (WHERE delay > 604800) AS over_week,
+       max(delay) AS max_delay_seconds
+FROM delays GROUP BY year, month_number
+"""
+
+
 def host_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per host and level."""
     return logs.host_level_counts(_records(spark, tables_dir))

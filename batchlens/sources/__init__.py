@@ -1,7 +1,8 @@
-"""Readers and writers: Parquet tables, text-only CSV, subtitle file trees."""
+"""Readers and writers: Parquet tables, text-only CSV, text lines and word lists, subtitle file trees."""
 
 from batchlens.sources.csv import read_text_csv, write_text_csv
 from batchlens.sources.subtitles import read_subtitle_tree
 from batchlens.sources.tables import read_table
+from batchlens.sources.text import read_lines, read_word_file
 
-__all__ = ["read_table", "read_text_csv", "read_subtitle_tree", "write_text_csv"]
+__all__ = ["read_lines", "read_subtitle_tree", "read_table", "read_text_csv", "read_word_file", "write_text_csv"]

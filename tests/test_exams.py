@@ -158,3 +158,14 @@ def test_counts_by_subject_year(odd):
 def test_strict_int_helper_is_native(odd):
     plan = odd.filter(strict_int("year") >= 2007)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_center_grade_mix(odd):
+    got = {(r.exam_center_id, r.year_value): r.asDict() for r in exams.center_grade_mix(odd).collect()}
+    ec1 = got[("EC1", 2007)]
+    assert ec1["graded"] == 2 and ec1["share_a_plus"] == 0.5 and ec1["share_c"] == 0.5
+    assert got[("EC2", 2007)]["graded"] == 0 and got[("EC2", 2007)]["share_b"] is None
+    ec3 = got[("EC3", None)]
+    assert ec3["graded"] == 3 and ec3["share_a_plus"] == 1 / 3  # 'a+' is not A+
+    assert list(exams.center_grade_mix(odd).columns) == [
+        "exam_center_id", "year_value", "graded", "share_a_plus", "share_a", "share_b", "share_c", "share_f"]

@@ -177,3 +177,31 @@ def test_dedup_and_host_counts(spark):
     assert logs.dedup_records(df).count() == 3
     got = {(r.host, r.level): r.total for r in logs.host_level_counts(df).collect()}
     assert got == {("h1", "INFO"): 3, (None, None): 2}
+
+
+def test_sql_and_dataframe_month_counts_agree(spark):
+    from pyspark.sql import functions as F
+
+    df = _records(spark, RECORDS + ODD_RECORDS)
+    via_sql = {tuple(r) for r in logs.level_month_counts(df).collect()}
+    via_df = {tuple(r) for r in logs.with_event_time(df).groupBy("level", "month")
+              .agg(F.count(F.lit(1)).alias("total")).collect()}
+    assert via_sql == via_df
+    assert "logs" not in [t.name for t in spark.catalog.listTables()]
+
+
+def test_arrival_delay_report(spark):
+    import datetime as dt
+
+    base = dt.datetime(2016, 3, 1, 10, 0, 0)
+    rows = [
+        ("INFO", "2016-3-1 10:0:0", None, None, base + dt.timedelta(seconds=30)),
+        ("INFO", "2016-3-1 10:0:0", None, None, base + dt.timedelta(hours=2)),
+        ("WARN", "2016-3-1 10:0:0", None, None, base + dt.timedelta(days=2)),
+        ("WARN", "2016-3-1 10:0:0", None, None, base + dt.timedelta(days=8)),
+        ("WARN", "n/a", None, None, base),
+        ("WARN", "2016-4-1 0:0:0", None, None, dt.datetime(2016, 4, 1, 0, 0, 1)),
+    ]
+    df = spark.createDataFrame(rows, "level string, datetime string, host string, message string, arrived timestamp_ntz")
+    got = {(r.year, r.month_number): tuple(r)[2:] for r in logs.arrival_delay_report(df).collect()}
+    assert got == {(2016, 3): (4, 3, 2, 1, 8 * 86400), (2016, 4): (1, 0, 0, 0, 1)}

@@ -99,3 +99,10 @@ def test_has_ascii_letter_matches_cleaned_blankness(spark, line, expected):
     assert _apply(spark, [line], has_ascii_letter) == [expected]
     cleaned = _apply(spark, [line], clean_line)[0]
     assert (cleaned.strip() != "") == expected
+
+
+def test_has_visible_text(spark):
+    from batchlens.functions import has_visible_text
+
+    got = _apply(spark, ["", "   ", "\t\t", "   ", "\x1c", " a ", " ", None], has_visible_text)
+    assert got == [False, False, False, False, False, True, True, None]

@@ -69,3 +69,13 @@ def test_word_list_round_trip(spark, scratch):
     df = spark.createDataFrame([(w,) for w in words], "word string")
     back = write_word_list(df, f"{scratch}/words")
     assert sorted(r.word for r in back.collect()) == sorted(words)
+
+
+def test_read_lines_and_word_file(spark, scratch):
+    from batchlens.sources.text import read_lines, read_word_file
+
+    # Made-up stop-word file with CRLF endings, a repeat, spaces, case and an empty line.
+    _write(f"{scratch}/words/list.txt", "more\r\nwith\r\nwith\r\nData\r\n that \r\n\r\nend")
+    assert read_lines(spark, f"{scratch}/words").count() == 7
+    words = sorted(r.word for r in read_word_file(spark, f"{scratch}/words").collect())
+    assert words == ["", " that ", "Data", "end", "more", "with"]
