@@ -35,7 +35,7 @@ ODD_ROWS = [
 
 
 @pytest.fixture
-def reference(spark):
+def sample(spark):
     return spark.createDataFrame(ROWS, COLUMNS)
 
 
@@ -48,11 +48,11 @@ def _ids(df):
     return sorted(int(r.student_id) for r in df.collect())
 
 
-def test_filter_styles_on_reference_rows(reference):
-    assert _ids(exams.filter_text_year(reference)) == [1, 2, 4]  # '999' passes as text
-    assert _ids(exams.filter_strict_year(reference)) == [1, 2]
-    assert _ids(exams.filter_numeric_year(reference)) == [1, 2]
-    assert _ids(exams.filter_numeric_year_by_name(reference)) == [1, 2]
+def test_filter_styles_on_sample_rows(sample):
+    assert _ids(exams.filter_text_year(sample)) == [1, 2, 4]  # '999' passes as text
+    assert _ids(exams.filter_strict_year(sample)) == [1, 2]
+    assert _ids(exams.filter_numeric_year(sample)) == [1, 2]
+    assert _ids(exams.filter_numeric_year_by_name(sample)) == [1, 2]
 
 
 def test_filter_styles_on_odd_rows(odd, ansi):
@@ -73,12 +73,12 @@ def test_row_function_filter_matches_native(odd):
     assert _ids(exams.filter_rows(odd, from_2007)) == _ids(exams.filter_strict_year(odd))
 
 
-def test_pass_flags(reference, odd):
+def test_pass_flags(sample, odd):
     flags = {r.student_id: r["pass"] for r in exams.with_pass_flag(odd).collect()}
     assert flags["2"] is True and flags["7"] is None
     assert flags["8"] is False and flags["9"] is False  # 'a+' and 'A +'
     assert sum(1 for v in flags.values() if v) == 3
-    assert exams.with_pass_flag(reference).columns[-1] == "pass"
+    assert exams.with_pass_flag(sample).columns[-1] == "pass"
 
 
 def test_registered_pass_function_matches_native(spark, odd):
@@ -89,8 +89,8 @@ def test_registered_pass_function_matches_native(spark, odd):
     assert (sql.a, sql.b, sql.c) == (True, False, None)
 
 
-def test_score_range(reference, odd):
-    got = {r.subject: (r.max_score, r.min_score) for r in exams.score_range(reference).collect()}
+def test_score_range(sample, odd):
+    got = {r.subject: (r.max_score, r.min_score) for r in exams.score_range(sample).collect()}
     assert got == {"Modern Art": (100, 9), "French": (60, 60)}
     odd_got = {r.subject: (r.max_score, r.min_score) for r in exams.score_range(odd).collect()}
     assert odd_got["Modern Art"] == (101, -5)
@@ -113,8 +113,8 @@ def test_distinct_scores(odd):
     ]
 
 
-def test_score_stats(reference, odd):
-    got = {(r.subject, r.year): (r.average, r.std) for r in exams.score_stats(reference).collect()}
+def test_score_stats(sample, odd):
+    got = {(r.subject, r.year): (r.average, r.std) for r in exams.score_stats(sample).collect()}
     assert got[("Modern Art", "2007")] == (54.5, 64.35)
     assert got[("Modern Art", "2006")] == (70.0, None)
     assert got[("French", "2008")] == (60.0, 0.0)
@@ -123,7 +123,7 @@ def test_score_stats(reference, odd):
     assert odd_got[("Modern Art", "2007.0")] == 59.9
 
 
-def test_score_pivot(reference, odd):
+def test_score_pivot(sample, odd):
     rows = {r.subject: r.asDict() for r in exams.score_pivot(odd).collect()}
     assert list(exams.score_pivot(odd).columns[:3]) == ["subject", "2005_average", "2005_std"]
     assert rows["Modern Art"]["2007_average"] == 54.5

@@ -40,7 +40,7 @@ def _stops(spark, words=STOP_WORDS):
     return spark.createDataFrame([(w,) for w in words], "word string")
 
 
-def test_top_keywords_reference_order(spark):
+def test_top_keywords_sample_order(spark):
     rows = [tuple(r) for r in keywords.top_keywords(_subtitle(spark), 50).collect()]
     assert rows == [
         (1, "data", 3), (2, "more", 2), (3, "spark", 2), (4, "caf\tmenu", 1),

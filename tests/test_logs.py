@@ -55,7 +55,7 @@ def _records(spark, rows):
     return spark.createDataFrame(rows, "level string, datetime string")
 
 
-def test_level_counts_reference_lines(spark):
+def test_level_counts_sample_lines(spark):
     got = {r.level: r.line_count for r in logs.level_counts(_lines(spark, SHORT_LINES)).collect()}
     assert got == {"WARN": 2, "ERROR": 2, "FATAL": 1}
 
@@ -66,7 +66,7 @@ def test_level_counts_odd_lines(spark):
     assert sum(got.values()) == len(ODD_LINES)
 
 
-def test_tokens_reference_lines(spark):
+def test_tokens_sample_lines(spark):
     tokens = [r.token for r in logs.line_tokens(_lines(spark, SHORT_LINES)).collect()]
     assert len(tokens) == 20
     assert tokens.count("WARN:") == 2

@@ -14,7 +14,7 @@ def _df(spark, values):
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)], "reading_id bigint, value double")
 
 
-def test_summary_reference_values(spark, ansi):
+def test_summary_sample_values(spark, ansi):
     r = numbers.number_summary(_df(spark, VALUES)).first()
     assert r.value_count == 4 and r.ones_total == 4
     assert r.value_total == 108.182

@@ -45,7 +45,7 @@ def _brute(v, u, how):
 JOINS = {"inner": visits.join_inner, "left": visits.join_left, "right": visits.join_right, "full": visits.join_full}
 
 
-def test_reference_rows(spark):
+def test_sample_rows(spark):
     v, u = _frames(spark, VISITS, USERS)
     counts = {k: fn(v, u).count() for k, fn in JOINS.items()}
     assert counts == {"inner": 3, "left": 4, "right": 5, "full": 6}
