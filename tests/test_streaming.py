@@ -62,6 +62,8 @@ def test_keyword_counts_stream_with_restart(spark, scratch):
     got = {r.word: r.occurrences for r in counts.read_keyword_counts(spark, changes).collect()}
     expected = {r.word: r.occurrences for r in keywords.keyword_counts(spark.createDataFrame(lines, schema)).collect()}
     assert got == expected
+    snapshot = counts.snapshot_keyword_counts(spark, changes, f"{scratch}/snapshot")
+    assert {r.word: r.occurrences for r in snapshot.collect()} == expected
 
 
 def test_incremental_log_ingest_with_restart(spark, scratch):
