@@ -106,3 +106,39 @@ def test_has_visible_text(spark):
 
     got = _apply(spark, ["", "   ", "\t\t", "   ", "\x1c", " a ", " ", None], has_visible_text)
     assert got == [False, False, False, False, False, True, True, None]
+
+
+def _py_to_int(text):
+    """The lenient integer rule in plain Python: trim spaces, decimal number, truncate."""
+    import math
+    import re as _re
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not _re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", t):
+        return None
+    value = float(t)
+    if math.isinf(value) or not (-(2**31) <= math.trunc(value) <= 2**31 - 1):
+        return None
+    return math.trunc(value)
+
+
+def _py_strict_int(text):
+    import re as _re
+
+    if text is None or not _re.fullmatch(r"[+-]?\d+", text):
+        return None
+    value = int(text)
+    return value if -(2**31) <= value <= 2**31 - 1 else None
+
+
+def test_integer_parsing_matches_rule_on_random_text(spark, ansi):
+    import random
+
+    rng = random.Random(20240110)
+    alphabet = "0123456789+-.eE x\t"
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(2000)]
+    values += [str(rng.randint(-(10**12), 10**12)) for _ in range(200)] + [None]
+    assert _apply(spark, values, to_int) == [_py_to_int(v) for v in values]
+    assert _apply(spark, values, strict_int) == [_py_strict_int(v) for v in values]
