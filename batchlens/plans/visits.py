@@ -62,6 +62,21 @@ def visit_join_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.join_report(*_tables(spark, tables_dir))
 
 
+VISIT_JOIN_REPORT_SQL = """
+WITH l AS (SELECT m.user_id AS mk, m.name FROM visit_counts v LEFT JOIN members m ON v.user_id = m.user_id),
+     r AS (SELECT v.user_id AS vk, m.name FROM visit_counts v RIGHT JOIN members m ON v.user_id = m.user_id),
+     lc AS (SELECT count(*) AS rows, count(*) FILTER (WHERE mk IS NOT NULL) AS pairs,
+                   count(*) FILTER (WHERE name IS NULL) AS blank FROM l),
+     rc AS (SELECT count(*) AS rows, count(*) FILTER (WHERE vk IS NULL) AS lone,
+                   count(*) FILTER (WHERE vk IS NULL AND name IS NULL) AS lone_blank FROM r)
+SELECT 'inner' AS join_type, pairs AS rows, CAST(0 AS BIGINT) AS blank_names, CAST(0 AS BIGINT) AS zero_visits FROM lc
+UNION ALL SELECT 'left', rows, blank, 0 FROM lc
+UNION ALL SELECT 'right', rows, 0, lone FROM rc
+UNION ALL SELECT 'full', lc.rows + rc.lone, lc.blank + rc.lone_blank, rc.lone FROM lc, rc
+UNION ALL SELECT 'cross', (SELECT count(*) FROM visit_counts) * (SELECT count(*) FROM members), 0, 0
+"""
+
+
 def visit_totals_by_member(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user with its tally count and visit total."""
     return visits.visit_totals_by_user(*_tables(spark, tables_dir))
