@@ -4,21 +4,25 @@ Keys follow SQL semantics: a NULL ``user_id`` never matches, and a key
 repeated on one side gives one row per matching pair. Users have unique keys,
 while one user may own a large share of all visit tallies.
 
-To keep that hot key from landing in a single task, the outer joins are
-split into parts that Spark can balance:
-
-* visit rows with a key meet users in an inner or left outer join with the
-  visit side streamed; for these join types adaptive execution can split an
-  oversized visit-side partition and replicate the one matching user row;
+To keep such a hot key from landing in a single task, joins are split into
+parts that stay balanced whatever the key distribution:
+
+* hot keys are those holding more than 1/``HOT_KEY_SHARE`` of the keyed
+  visit rows, so there are at most ``HOT_KEY_SHARE`` of them; they are found
+  with one map-side-combined count and broadcast (a proven size bound);
+* visit rows of hot keys meet their users in a broadcast hash join (the
+  users of the hot keys, at most one row per key), so they never shuffle;
+* all other visit rows meet users in an ordinary shuffle join, where no key
+  holds more than 1/``HOT_KEY_SHARE`` of the rows;
 * unmatched users come from an anti join against the *distinct* visit keys,
   which Spark reduces map-side, so the hot key sends one row per task;
 * visit rows with a NULL key never reach a shuffle: they are unmatched by
   definition and are appended directly.
 
 A right or full outer join would have to keep the visit side whole per key,
-which adaptive execution cannot split, so neither is used.
-
-The parts are disjoint and are combined with ``unionByName`` (no shuffle).
+so neither is used. The parts are disjoint and are combined with
+``unionByName`` (no shuffle). Adaptive execution's skew-join splitting stays
+available on top as a second line of defence.
 """
 
 from __future__ import annotations
@@ -26,6 +30,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchlens.operators.lookup import broadcast_if_bounded
+
+# A visit key is hot when it holds more than 1/HOT_KEY_SHARE of the keyed
+# visit rows; there can be at most HOT_KEY_SHARE hot keys.
+HOT_KEY_SHARE = 1000
+
 # Name shown for a visit with no known user, or a user without a name.
 MISSING_NAME = "BLANK"
 # Visits shown for a user without any visit tally.
@@ -37,8 +47,35 @@ def _named(name: Column) -> Column:
     return F.coalesce(F.upper(name), F.lit(MISSING_NAME))
 
 
-def _pairs(visits: DataFrame, users: DataFrame) -> DataFrame:
-    return visits.join(users, "user_id", "inner").select("user_id", "visits", "name")
+def hot_keys(visits: DataFrame, share: int = HOT_KEY_SHARE) -> DataFrame:
+    """Keys holding more than ``1/share`` of the keyed visit rows: ``(user_id)``.
+
+    At most ``share`` rows by construction. Rows are counted per key with a
+    map-side-combined aggregation; the total is a scalar subquery over the
+    same counts, so Spark can reuse that shuffle.
+    """
+    counts = (
+        visits.filter(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.filter(F.col("n") * F.lit(share) > total).select("user_id")
+
+
+def _keyed_join(visits: DataFrame, users: DataFrame, how: str, share: int = HOT_KEY_SHARE) -> DataFrame:
+    """Visit rows with a key joined to users (``inner`` or ``left``), hot keys apart."""
+    keyed = visits.filter(F.col("user_id").isNotNull())
+    hot = F.broadcast(hot_keys(keyed, share))
+    hot_users = broadcast_if_bounded(users.join(hot, "user_id", "left_semi"))
+    cold = keyed.join(hot, "user_id", "left_anti").join(users, "user_id", how)
+    warm = keyed.join(hot, "user_id", "left_semi").join(hot_users, "user_id", how)
+    columns = ["user_id", "visits", "name"]
+    return cold.select(columns).unionByName(warm.select(columns))
+
+
+def _pairs(visits: DataFrame, users: DataFrame, share: int = HOT_KEY_SHARE) -> DataFrame:
+    return _keyed_join(visits, users, "inner", share)
 
 
 def _visit_keys(visits: DataFrame) -> DataFrame:
@@ -49,37 +86,37 @@ def _users_without_visits(visits: DataFrame, users: DataFrame) -> DataFrame:
     return users.join(_visit_keys(visits), "user_id", "left_anti")
 
 
-def _visits_with_users(visits: DataFrame, users: DataFrame) -> DataFrame:
+def _visits_with_users(visits: DataFrame, users: DataFrame, share: int = HOT_KEY_SHARE) -> DataFrame:
     """Every visit row with its user's name (NULL when unmatched or keyless)."""
-    keyed = visits.filter(F.col("user_id").isNotNull()).join(users, "user_id", "left")
+    keyed = _keyed_join(visits, users, "left", share)
     keyless = visits.filter(F.col("user_id").isNull()).withColumn("name", F.lit(None).cast("string"))
-    return keyed.select("user_id", "visits", "name").unionByName(keyless.select("user_id", "visits", "name"))
+    return keyed.unionByName(keyless.select("user_id", "visits", "name"))
 
 
-def join_inner(visits: DataFrame, users: DataFrame) -> DataFrame:
+def join_inner(visits: DataFrame, users: DataFrame, hot_key_share: int = HOT_KEY_SHARE) -> DataFrame:
     """Matching pairs only: ``(user_id, visits, name)``, values unchanged."""
-    return _pairs(visits, users)
+    return _pairs(visits, users, hot_key_share)
 
 
-def join_left(visits: DataFrame, users: DataFrame) -> DataFrame:
+def join_left(visits: DataFrame, users: DataFrame, hot_key_share: int = HOT_KEY_SHARE) -> DataFrame:
     """Every visit row; name upper-cased, ``BLANK`` when the user is unknown."""
-    both = _visits_with_users(visits, users)
+    both = _visits_with_users(visits, users, hot_key_share)
     return both.select("user_id", "visits", _named(F.col("name")).alias("name"))
 
 
-def join_right(visits: DataFrame, users: DataFrame) -> DataFrame:
+def join_right(visits: DataFrame, users: DataFrame, hot_key_share: int = HOT_KEY_SHARE) -> DataFrame:
     """Every user with each matching tally's visits, 0 when it has none.
 
     Names are kept as written; a matched tally's NULL visits stay NULL.
     """
-    matched = _pairs(visits, users)
+    matched = _pairs(visits, users, hot_key_share)
     unmatched = _users_without_visits(visits, users).select(
         "user_id", F.lit(MISSING_VISITS).cast("int").alias("visits"), "name"
     )
     return matched.unionByName(unmatched)
 
 
-def join_full(visits: DataFrame, users: DataFrame) -> DataFrame:
+def join_full(visits: DataFrame, users: DataFrame, hot_key_share: int = HOT_KEY_SHARE) -> DataFrame:
     """Every pair, every unmatched visit row and every unmatched user.
 
     Names are upper-cased with ``BLANK`` for a missing user or name; visits
@@ -88,7 +125,7 @@ def join_full(visits: DataFrame, users: DataFrame) -> DataFrame:
     lone_users = _users_without_visits(visits, users).select(
         "user_id", F.lit(MISSING_VISITS).cast("int").alias("visits"), "name"
     )
-    both = _visits_with_users(visits, users).unionByName(lone_users)
+    both = _visits_with_users(visits, users, hot_key_share).unionByName(lone_users)
     return both.select("user_id", "visits", _named(F.col("name")).alias("name"))
 
 

@@ -66,14 +66,30 @@ def _random_tables(seed):
     return v, u
 
 
+@pytest.mark.parametrize("share", [4, 1000])
 @pytest.mark.parametrize("seed", [1, 2])
 @pytest.mark.parametrize("how", list(JOINS))
-def test_joins_brute_force(spark, seed, how):
+def test_joins_brute_force(spark, seed, how, share):
     v, u = _random_tables(seed)
-    got = Counter(tuple(r) for r in JOINS[how](*_frames(spark, v, u)).collect())
+    got = Counter(tuple(r) for r in JOINS[how](*_frames(spark, v, u), hot_key_share=share).collect())
     assert got == _brute(v, u, how)
 
 
+def test_hot_keys(spark):
+    v, u = _random_tables(1)
+    visits_df, _ = _frames(spark, v, u)
+    assert {r.user_id for r in visits.hot_keys(visits_df, 4).collect()} == {1}
+    assert visits.hot_keys(visits_df, 1).count() == 0
+    assert visits.hot_keys(visits_df, 1000).count() == len({k for k, _ in v if k is not None})
+
+
+def test_hot_rows_skip_the_shuffle(spark):
+    v, u = _random_tables(1)
+    df = visits.join_left(*_frames(spark, v, u), hot_key_share=4)
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan and "LeftAnti" in plan
+
+
 def test_empty_side(spark):
     v, u = _frames(spark, VISITS, [])
     assert visits.join_inner(v, u).count() == 0
