@@ -79,3 +79,17 @@ def test_read_lines_and_word_file(spark, scratch):
     assert read_lines(spark, f"{scratch}/words").count() == 7
     words = sorted(r.word for r in read_word_file(spark, f"{scratch}/words").collect())
     assert words == ["", " that ", "Data", "end", "more", "with"]
+
+
+def test_subtitle_tree_edge_files(spark, scratch):
+    root = f"{scratch}/edge"
+    _write(f"{root}/3/empty.srt", "")
+    _write(f"{root}/3/blank-end.srt", "a\n\n")
+    _write(f"{root}/3/one-blank.srt", "\n")
+    _write(f"{root}/4/long.srt", "\n".join(f"line {i} " + "x" * (i % 50) for i in range(3000)))
+    rows = {(r.course_id, r.file_name, r.line_no): r.line for r in read_subtitle_tree(spark, root).collect()}
+    assert rows[(3, "empty.srt", 1)] == ""
+    assert [rows[(3, "blank-end.srt", i)] for i in (1, 2, 3)] == ["a", "", ""]
+    assert [rows[(3, "one-blank.srt", i)] for i in (1, 2)] == ["", ""]
+    assert all(rows[(4, "long.srt", i + 1)].startswith(f"line {i} ") for i in range(3000))
+    assert len(rows) == 1 + 3 + 2 + 3000
