@@ -41,7 +41,7 @@ def test_level_month_counts_stream_with_restart(spark, scratch):
     # A third run with nothing new must not change the result.
     stream = spark.readStream.schema(LOG_SCHEMA).parquet(landing)
     counts.start_level_month_counts(stream, result, cp).awaitTermination()
-    got = Counter({(r.level, r.month): r.total for r in spark.read.parquet(result).collect()})
+    got = Counter({(r.level, r.month): r.total for r in counts.read_level_month_counts(spark, result).collect()})
     expected = Counter({(r.level, r.month): r.total
                         for r in logs.level_month_counts(spark.createDataFrame(rows, LOG_SCHEMA)).collect()})
     assert got == expected
@@ -119,3 +119,21 @@ def test_hourly_windows_drop_records_past_lateness(spark, scratch):
     got = _windows(spark, result)
     assert got[("2016-03-01 00:00", "INFO")] == 1  # the late 0:30 record was dropped
     assert got[("2016-03-01 09:00", "INFO")] == 1
+
+
+def test_replayed_and_partial_attempts_are_read_once(spark, scratch):
+    path = f"{scratch}/published"
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "word string, occurrences long")
+    counts.publish_batch(first, 0, path)
+    counts.publish_batch(first, 0, path)  # the same batch redone after a failure
+    second = spark.createDataFrame([("a", 5)], "word string, occurrences long")
+    counts.publish_batch(second, 1, path)
+    # A made-up attempt cut off by a failure: it meant to write 3 rows but wrote 1.
+    (spark.createDataFrame([("b", 99)], "word string, occurrences long")
+        .withColumn("batch_id", F.lit(2).cast("long")).withColumn("attempt", F.lit("a0"))
+        .withColumn("attempt_rows", F.lit(3).cast("long"))
+        .write.mode("append").partitionBy("batch_id", "attempt").parquet(path))
+    got = {r.word: r.occurrences for r in counts.read_keyword_counts(spark, path).collect()}
+    assert got == {"a": 5, "b": 2}
+    counts.publish_batch(spark.createDataFrame([], "word string, occurrences long"), 3, path)
+    assert counts.published_batches(spark, path).count() == 3
