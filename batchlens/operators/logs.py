@@ -238,6 +238,46 @@ def arrival_delay_report(records: DataFrame) -> DataFrame:
     )
 
 
+# Levels counted as errors by the burst report, after tidying.
+ERROR_LEVELS = ("ERROR", "FATAL")
+
+
+def error_bursts(
+    records: DataFrame, factor: float = 3.0, min_errors: int = 5, unit: str = "day"
+) -> DataFrame:
+    """Host periods whose error count stands out against the host's usual period.
+
+    Errors are records whose tidied level is ERROR or FATAL, with a valid
+    datetime and a host. Periods are calendar ``unit``s (``"hour"``,
+    ``"day"``, ...). For every host the typical period is the median of its
+    error counts over the periods that had errors; a period is a burst when
+    it has at least ``min_errors`` errors and at least ``factor`` times that
+    median. Returns ``(host, period_start, errors, typical_errors)``.
+
+    Counts per (host, period) are combined map-side, so a busy host costs one
+    partial row per task and period. The median is a bounded-memory quantile
+    sketch over that host's period counts (one value per period, not per
+    record), and the join back is on unique host keys.
+    """
+    errors = with_event_time(records).filter(
+        F.col("event_time").isNotNull()
+        & F.col("host").isNotNull()
+        & tidy_level(F.col("level")).isin(*ERROR_LEVELS)
+    )
+    hourly = errors.groupBy("host", F.date_trunc(unit, "event_time").alias("period_start")).agg(
+        F.count(F.lit(1)).alias("errors")
+    )
+    typical = hourly.groupBy("host").agg(
+        F.percentile_approx("errors", 0.5, 10000).alias("typical_errors")
+    )
+    return (
+        hourly.join(typical, "host")
+        .filter((F.col("errors") >= min_errors) & (F.col("errors") >= F.col("typical_errors") * factor))
+        .select("host", F.col("period_start").cast("timestamp_ntz").alias("period_start"), "errors",
+                F.col("typical_errors").cast("bigint").alias("typical_errors"))
+    )
+
+
 def host_level_counts(records: DataFrame) -> DataFrame:
     """Records per host and level as written: ``(host, level, total)``."""
     return records.groupBy("host", "level").agg(F.count(F.lit(1)).alias("total"))

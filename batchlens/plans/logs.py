@@ -189,6 +189,11 @@ FROM delays GROUP BY year, month_number
 """
 
 
+def error_burst_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host-days with at least 5 errors and 3 times the host's median error day."""
+    return logs.error_bursts(_records(spark, tables_dir))
+
+
 def host_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per host and level."""
     return logs.host_level_counts(_records(spark, tables_dir))

@@ -205,3 +205,20 @@ def test_arrival_delay_report(spark):
     df = spark.createDataFrame(rows, "level string, datetime string, host string, message string, arrived timestamp_ntz")
     got = {(r.year, r.month_number): tuple(r)[2:] for r in logs.arrival_delay_report(df).collect()}
     assert got == {(2016, 3): (4, 3, 2, 1, 8 * 86400), (2016, 4): (1, 0, 0, 0, 1)}
+
+
+def test_error_bursts_brute_force(spark):
+    import statistics
+
+    rows = []
+    # Made-up log rows: host a has 2 errors in most hours and a burst of 9; host b is steady.
+    for hour in range(10):
+        n = 9 if hour == 4 else 2
+        rows += [("ERROR" if i % 2 else " fatal", f"2016-5-1 {hour}:{i}:0", "a.example", None, None) for i in range(n)]
+        rows += [("Error", f"2016-5-1 {hour}:30:0", "b.example", None, None)] * 6
+    rows += [("INFO", "2016-5-1 4:0:0", "a.example", None, None)] * 50  # not errors
+    rows += [("ERROR", "2016-5-1 4:0:0", None, None, None), ("ERROR", "bad", "a.example", None, None)]
+    df = spark.createDataFrame(rows, "level string, datetime string, host string, message string, arrived timestamp_ntz")
+    got = [(r.host, r.period_start.hour, r.errors, r.typical_errors) for r in logs.error_bursts(df, unit="hour").collect()]
+    hourly_a = [9 if h == 4 else 2 for h in range(10)]
+    assert got == [("a.example", 4, 9, int(statistics.median_low(hourly_a)))]
