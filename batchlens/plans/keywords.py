@@ -153,5 +153,5 @@ def approx_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_words_per_course(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated number of distinct words per course (HyperLogLog++)."""
+    """Estimated number of distinct words per course (HyperLogLog sketch)."""
     return sketches.approx_distinct_words_per_course(_lines(spark, tables_dir))

@@ -215,5 +215,5 @@ SELECT DISTINCT level, datetime, host, message, arrived FROM log_records
 
 
 def approx_distinct_hosts_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct hosts per calendar month (HyperLogLog++)."""
+    """Estimated distinct hosts per calendar month (HyperLogLog sketch)."""
     return sketches.approx_distinct_hosts_per_month(_records(spark, tables_dir))
