@@ -69,9 +69,9 @@ def _keyed_join(visits: DataFrame, users: DataFrame, how: str, share: int = HOT_
     hot = F.broadcast(hot_keys(keyed, share))
     hot_users = broadcast_if_bounded(users.join(hot, "user_id", "left_semi"))
     cold = keyed.join(hot, "user_id", "left_anti").join(users, "user_id", how)
-    warm = keyed.join(hot, "user_id", "left_semi").join(hot_users, "user_id", how)
+    hot_rows = keyed.join(hot, "user_id", "left_semi").join(hot_users, "user_id", how)
     columns = ["user_id", "visits", "name"]
-    return cold.select(columns).unionByName(warm.select(columns))
+    return cold.select(columns).unionByName(hot_rows.select(columns))
 
 
 def _pairs(visits: DataFrame, users: DataFrame, share: int = HOT_KEY_SHARE) -> DataFrame:
