@@ -173,3 +173,61 @@ def stopword_share_by_course(
         stop_tokens.alias("stop_tokens"),
         F.try_divide(stop_tokens.cast("double"), F.when(tokens > 0, tokens).cast("double")).alias("stop_share"),
     )
+
+
+# The lecture number is the first run of digits in a subtitle file's name.
+LECTURE_NUMBER = r"(\d+)"
+
+
+def keyword_trends(
+    lines: DataFrame,
+    stop_words: DataFrame,
+    k: int = 10,
+    *,
+    min_lectures: int = 3,
+    course_col: str = "course_id",
+    min_length: int = KEYWORD_MIN_LENGTH,
+) -> DataFrame:
+    """Each course's ``k`` keywords rising most steeply across its lectures.
+
+    A lecture is a subtitle file numbered by the first digits in its name
+    (``lecture-03.srt`` is 3); files without digits are left out. For every
+    keyword outside the stop list, the slope is the least-squares slope of
+    its occurrences per lecture against the lecture number, over all of the
+    course's lectures, a lecture without the word counting 0. Words seen in
+    fewer than ``min_lectures`` lectures, or not rising, are left out.
+    Returns ``(course_id, rank, word, lectures, occurrences, slope)``.
+
+    The zeros are never materialised: the slope needs only the word's sums
+    over the lectures where it appears (Σy, Σxy) and the course's sums over
+    all its lectures (n, Σx, Σx²), so no word is crossed with every lecture.
+    """
+    numbered = lines.withColumn(
+        "lecture", F.regexp_extract("file_name", LECTURE_NUMBER, 1).try_cast("long")
+    ).filter(F.col("lecture").isNotNull())
+    lectures = numbered.select(course_col, "lecture").distinct().groupBy(course_col).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("lecture").alias("sx"),
+        F.sum(F.col("lecture") * F.col("lecture")).alias("sxx"),
+    )
+    words = remove_stop_words(
+        subtitle_words(numbered, min_length=min_length, keep=[course_col, "lecture"]), stop_words
+    )
+    per_lecture = count_words(words, keys=[course_col, "lecture"])
+    per_word = per_lecture.groupBy(course_col, "word").agg(
+        F.count(F.lit(1)).alias("lectures"),
+        F.sum("occurrences").alias("occurrences"),
+        F.sum(F.col("occurrences") * F.col("lecture")).alias("sxy"),
+    )
+    numerator = F.col("n") * F.col("sxy") - F.col("sx") * F.col("occurrences")
+    denominator = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
+    trends = (
+        per_word.filter(F.col("lectures") >= min_lectures)
+        .join(lectures, course_col)
+        .withColumn("slope", F.try_divide(numerator.cast("double"), F.when(denominator > 0, denominator).cast("double")))
+        .filter(F.col("slope") > 0)
+    )
+    ranked = top_k_per_group(trends, [course_col], k, [F.desc("slope"), F.asc("word")])
+    return ranked.select(
+        course_col, F.col("rank").cast("int"), "word", "lectures", "occurrences", "slope"
+    )

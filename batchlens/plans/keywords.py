@@ -155,3 +155,39 @@ def approx_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_words_per_course(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct words per course (HyperLogLog sketch)."""
     return sketches.approx_distinct_words_per_course(_lines(spark, tables_dir))
+
+
+def lecture_keyword_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each course's ten keywords whose use rises most steeply from lecture to lecture."""
+    return keywords.keyword_trends(_lines(spark, tables_dir), _stops(spark, tables_dir), 10)
+
+
+LECTURE_KEYWORD_TREND_SQL = r"""
+WITH numbered AS (
+  SELECT course_id, TRY_CAST(regexp_extract(file_name, '(\d+)', 1) AS BIGINT) AS lecture,
+         lower(regexp_replace(line, '[^a-zA-Z\t\n\x0B\f\r ]', '', 'g')) AS c
+  FROM subtitle_lines
+), numbered_ok AS (SELECT * FROM numbered WHERE lecture IS NOT NULL),
+lectures AS (
+  SELECT course_id, count(*) AS n, sum(lecture) AS sx, sum(lecture * lecture) AS sxx
+  FROM (SELECT DISTINCT course_id, lecture FROM numbered_ok) GROUP BY course_id
+), words AS (
+  SELECT course_id, lecture, unnest(string_split(c, ' ')) AS word FROM numbered_ok WHERE regexp_matches(c, '[a-z]')
+), per_lecture AS (
+  SELECT course_id, lecture, word, count(*) AS occ FROM words
+  WHERE length(word) > 3 AND word NOT IN (SELECT DISTINCT word FROM stop_words)
+  GROUP BY course_id, lecture, word
+), per_word AS (
+  SELECT course_id, word, count(*) AS lectures, sum(occ) AS occurrences, sum(occ * lecture) AS sxy
+  FROM per_lecture GROUP BY course_id, word
+), trends AS (
+  SELECT p.course_id, p.word, p.lectures, CAST(p.occurrences AS BIGINT) AS occurrences,
+         CAST(l.n * p.sxy - l.sx * p.occurrences AS DOUBLE) / CAST(l.n * l.sxx - l.sx * l.sx AS DOUBLE) AS slope
+  FROM per_word p JOIN lectures l USING (course_id)
+  WHERE p.lectures >= 3 AND l.n * l.sxx - l.sx * l.sx > 0
+)
+SELECT course_id, CAST(rank AS INTEGER) AS rank, word, lectures, occurrences, slope FROM (
+  SELECT *, row_number() OVER (PARTITION BY course_id ORDER BY slope DESC, word) AS rank
+  FROM trends WHERE slope > 0)
+WHERE rank <= 10
+"""

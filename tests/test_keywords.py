@@ -123,3 +123,33 @@ def test_stopword_share_by_course(spark):
     assert got[4] == (0, 0, None)
     assert got[3] == (4, 4, 1.0)  # "spark" x3 and "data"
     assert got[1] == (4, 3, 0.75)
+
+
+def test_keyword_trends_brute_force(spark):
+    import numpy as np
+
+    # Made-up lectures: "spark" rises, "data" falls, "stream" appears late, "intro" only once.
+    lectures = {
+        1: "intro data data data spark",
+        2: "data data spark spark",
+        3: "data spark spark spark stream",
+        4: "spark spark spark spark stream stream",
+        5: "spark spark spark spark spark stream stream stream",
+    }
+    rows = [(7, f"lecture-{n:02d}.srt", i, text) for n, text in lectures.items() for i in range(2)]
+    rows.append((7, "notes.srt", 0, "spark spark spark spark spark spark"))  # no lecture number
+    lines = spark.createDataFrame(rows, "course_id bigint, file_name string, line_no int, line string")
+    got = {r.word: (r.rank, r.lectures, r.slope) for r in
+           keywords.keyword_trends(lines, _stops(spark, ["with"]), 10, min_lectures=3).collect()}
+    xs = np.array(sorted(lectures))
+    expected = {}
+    for word in ("spark", "data", "stream", "intro"):
+        ys = np.array([2 * lectures[x].split().count(word) for x in xs], dtype=float)
+        seen = int((ys > 0).sum())
+        slope = np.polyfit(xs, ys, 1)[0]
+        if seen >= 3 and slope > 0:
+            expected[word] = (seen, slope)
+    assert set(got) == set(expected) == {"spark", "stream"}
+    for word, (seen, slope) in expected.items():
+        assert got[word][1] == seen and abs(got[word][2] - slope) < 1e-9
+    assert got["spark"][0] == 1
