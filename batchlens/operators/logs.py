@@ -15,7 +15,7 @@ than one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.parsing import (
@@ -203,6 +203,31 @@ def clean_monthly_report(records: DataFrame) -> DataFrame:
     return counts.orderBy("month_number", "level").select("level", "month_number", "month", "total")
 
 
+def level_share_by_month(records: DataFrame) -> DataFrame:
+    """Each tidied level's share of a calendar month's records, years merged.
+
+    Only records with a valid datetime and a non-empty tidied level count.
+    Returns ``(month_number, month, level, total, share)``, ``share`` being
+    ``total`` over all counted records of that month. The shares are a
+    window over the aggregated counts (one row per level and month), so the
+    window never holds raw records.
+    """
+    tidy = with_event_time(records).withColumn("level", tidy_level(F.col("level")))
+    counts = (
+        tidy.filter((F.col("level") != "") & F.col("event_time").isNotNull())
+        .groupBy("month_number", "level")
+        .agg(F.count(F.lit(1)).alias("total"))
+    )
+    month_total = F.sum("total").over(Window.partitionBy("month_number"))
+    return counts.select(
+        "month_number",
+        month_name_of("month_number").alias("month"),
+        "level",
+        "total",
+        (F.col("total") / month_total).alias("share"),
+    )
+
+
 def level_datetime_counts(records: DataFrame) -> DataFrame:
     """Per level, the records whose datetime text is present (not parsed).
 

@@ -151,6 +151,20 @@ ORDER BY month_number, level
 """
 
 
+def level_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tidied level's share of a calendar month's valid log records."""
+    return logs.level_share_by_month(_records(spark, tables_dir))
+
+
+LEVEL_SHARE_BY_MONTH_SQL = DATED_LOGS_CTE + """
+, counts AS (SELECT month_number, month, upper(trim(level, ' ')) AS level, count(*) AS total FROM months
+             WHERE event_time IS NOT NULL AND level IS NOT NULL AND trim(level, ' ') <> ''
+             GROUP BY month_number, month, 3)
+SELECT month_number, month, level, total, total / sum(total) OVER (PARTITION BY month_number) AS share
+FROM counts
+"""
+
+
 def log_level_datetime_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per level, the records whose datetime text is present."""
     return logs.level_datetime_counts(_records(spark, tables_dir))

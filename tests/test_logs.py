@@ -222,3 +222,16 @@ def test_error_bursts_brute_force(spark):
     got = [(r.host, r.period_start.hour, r.errors, r.typical_errors) for r in logs.error_bursts(df, unit="hour").collect()]
     hourly_a = [9 if h == 4 else 2 for h in range(10)]
     assert got == [("a.example", 4, 9, int(statistics.median_low(hourly_a)))]
+
+
+def test_level_share_by_month(spark):
+    got = {(r.month, r.level): (r.total, r.share) for r in
+           logs.level_share_by_month(_records(spark, RECORDS + ODD_RECORDS)).collect()}
+    assert got[("December", "WARN")] == (3, 3 / 4)  # FATAL has the fourth December record
+    assert got[("April", "INFO")] == (2, 2 / 3)
+    assert ("February", "ERROR") in got and got[("February", "ERROR")][1] == 1.0
+    assert all(level not in ("", None) for _, level in got)
+    by_month = {}
+    for (month, _), (_, share) in got.items():
+        by_month[month] = by_month.get(month, 0) + share
+    assert all(abs(v - 1) < 1e-12 for v in by_month.values())
