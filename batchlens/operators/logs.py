@@ -303,6 +303,55 @@ def error_bursts(
     )
 
 
+def host_silences(records: DataFrame, bucket: str = "minute") -> DataFrame:
+    """Each host's longest silence: the largest gap between consecutive records.
+
+    Records need a valid datetime and a host. Returns ``(host, records,
+    longest_gap_seconds, silence_start, silence_end)``; the gap is NULL for
+    a host with one record, and ties go to the earliest silence.
+
+    Records are put in order only within (host, ``bucket``) groups, so no
+    window ever holds more than one bucket of one host, however busy the
+    host. Gaps that cross buckets come from each bucket's first and last
+    time, ordered per host over one small row per bucket.
+    """
+    times = with_event_time(records).filter(
+        F.col("event_time").isNotNull() & F.col("host").isNotNull()
+    ).select("host", "event_time", F.date_trunc(bucket, "event_time").alias("bucket"))
+
+    in_bucket = Window.partitionBy("host", "bucket").orderBy("event_time")
+    inner = (
+        times.withColumn("previous", F.lag("event_time").over(in_bucket))
+        .filter(F.col("previous").isNotNull())
+        .select("host", F.col("previous").alias("start"), F.col("event_time").alias("end"))
+    )
+    buckets = times.groupBy("host", "bucket").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    across = (
+        buckets.withColumn("start", F.lag("last").over(Window.partitionBy("host").orderBy("bucket")))
+        .filter(F.col("start").isNotNull())
+        .select("host", "start", F.col("first").alias("end"))
+    )
+    gaps = inner.unionByName(across).withColumn(
+        "gap", F.timestamp_diff("SECOND", F.col("start"), F.col("end"))
+    )
+    longest = gaps.groupBy("host").agg(
+        F.min_by(
+            F.struct("gap", F.col("start").alias("s"), F.col("end").alias("e")),
+            F.struct((-F.col("gap")).alias("longest_first"), F.col("start").alias("earliest_first")),
+        ).alias("g")
+    )
+    counts = buckets.groupBy("host").agg(F.sum("n").alias("records"))
+    return counts.join(longest, "host", "left").select(
+        "host",
+        "records",
+        F.col("g.gap").alias("longest_gap_seconds"),
+        F.col("g.s").alias("silence_start"),
+        F.col("g.e").alias("silence_end"),
+    )
+
+
 def host_level_counts(records: DataFrame) -> DataFrame:
     """Records per host and level as written: ``(host, level, total)``."""
     return records.groupBy("host", "level").agg(F.count(F.lit(1)).alias("total"))

@@ -208,6 +208,22 @@ def error_burst_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.error_bursts(_records(spark, tables_dir))
 
 
+def host_silence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each host's longest silence between consecutive valid log records."""
+    return logs.host_silences(_records(spark, tables_dir))
+
+
+HOST_SILENCE_REPORT_SQL = DATED_LOGS_CTE + """
+, v AS (SELECT host, event_time FROM dated WHERE event_time IS NOT NULL AND host IS NOT NULL)
+, g AS (SELECT host, lag(event_time) OVER (PARTITION BY host ORDER BY event_time) AS s, event_time AS e FROM v)
+, r AS (SELECT host, s, e, date_diff('second', s, e) AS gap,
+               row_number() OVER (PARTITION BY host ORDER BY date_diff('second', s, e) DESC, s) AS k
+        FROM g WHERE s IS NOT NULL)
+SELECT c.host, c.records, r.gap AS longest_gap_seconds, r.s AS silence_start, r.e AS silence_end
+FROM (SELECT host, count(*) AS records FROM v GROUP BY host) c LEFT JOIN (SELECT * FROM r WHERE k = 1) r USING (host)
+"""
+
+
 def host_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per host and level."""
     return logs.host_level_counts(_records(spark, tables_dir))

@@ -235,3 +235,26 @@ def test_level_share_by_month(spark):
     for (month, _), (_, share) in got.items():
         by_month[month] = by_month.get(month, 0) + share
     assert all(abs(v - 1) < 1e-12 for v in by_month.values())
+
+
+def test_host_silences_brute_force(spark):
+    import datetime as dt
+
+    # Made-up records: host a logs across minute and day boundaries, with a tie between two gaps.
+    stamps = {
+        "a.example": ["2016-1-1 10:0:0", "2016-1-1 10:0:30", "2016-1-1 10:5:30", "2016-1-1 10:10:30",
+                      "2016-1-2 0:0:0", "2016-1-2 0:0:1", "2016-1-2 0:0:1"],
+        "b.example": ["2016-3-1 1:1:1"],
+    }
+    rows = [("INFO", t, h, None, None) for h, ts in stamps.items() for t in ts]
+    rows += [("INFO", "bad", "a.example", None, None), ("INFO", "2016-1-9 0:0:0", None, None, None)]
+    df = spark.createDataFrame(rows, "level string, datetime string, host string, message string, arrived timestamp_ntz")
+    got = {r.host: tuple(r)[1:] for r in logs.host_silences(df).collect()}
+    def parse(s):
+        return dt.datetime.strptime(s, "%Y-%m-%d %H:%M:%S")
+
+    a = sorted(parse(s) for s in stamps["a.example"])
+    gaps = [((b - x).total_seconds(), x, b) for x, b in zip(a, a[1:])]
+    best = max(gaps, key=lambda g: (g[0], -g[1].timestamp()))
+    assert got["a.example"] == (len(a), int(best[0]), best[1], best[2])
+    assert got["b.example"] == (1, None, None, None)
