@@ -30,9 +30,10 @@ def tables(data_root):
 
 
 @pytest.mark.parametrize("name,job", list(_jobs()), ids=[n for n, _ in _jobs()])
-def test_no_python_in_job_plans(spark, tables, name, job):
+def test_no_python_or_cross_product_in_job_plans(spark, tables, name, job):
     plan = _plan(job(spark, tables))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_top_keywords_plan(spark, tables):
