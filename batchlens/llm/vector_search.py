@@ -182,10 +182,10 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 #: The same result as :func:`nearest_embeddings`.
 NEAREST_EMBEDDINGS_SQL = """
 WITH v AS (
-  SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS x
+  SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS x
   FROM embeddings
   WHERE len(embedding) > 0
-    AND len(list_filter(embedding, x -> x IS NOT NULL AND isfinite(x))) = len(embedding)
+    AND len(list_filter(embedding, lambda x: x IS NOT NULL AND isfinite(x))) = len(embedding)
 ), s AS (
   SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.x, c.x)::BIGINT AS score
   FROM v q JOIN v c ON q.vec_id <> c.vec_id
@@ -193,6 +193,6 @@ WITH v AS (
 )
 SELECT query_id, row_number() OVER best AS rank, vec_id, score
 FROM s
-QUALIFY rank <= 20
 WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= 20
 """
