@@ -203,7 +203,7 @@ def keyword_trends(
     all its lectures (n, Σx, Σx²), so no word is crossed with every lecture.
     """
     numbered = lines.withColumn(
-        "lecture", F.regexp_extract("file_name", LECTURE_NUMBER, 1).try_cast("long")
+        "lecture", F.regexp_extract("file_name", LECTURE_NUMBER, 1).try_cast("decimal(18,0)")
     ).filter(F.col("lecture").isNotNull())
     lectures = numbered.select(course_col, "lecture").distinct().groupBy(course_col).agg(
         F.count(F.lit(1)).alias("n"),

@@ -239,6 +239,19 @@ def level_datetime_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def _seconds_between(start: str, end: str) -> Column:
+    """Whole seconds between two times without a zone, whatever the session's zone."""
+    return F.expr(f"CAST(CAST({end} - {start} AS INTERVAL SECOND) AS BIGINT)")
+
+
+def _period_start(time: str, unit: str) -> Column:
+    """Start of the calendar period that holds a time without a zone."""
+    fields = {"year": F.year, "month": F.month, "day": F.day, "hour": F.hour, "minute": F.minute}
+    kept = list(fields)[: list(fields).index(unit) + 1]
+    parts = [fields[f](time) if f in kept else F.lit(int(f in ("month", "day"))) for f in fields]
+    return F.make_timestamp_ntz(*parts, F.lit(0))
+
+
 def arrival_delay_report(records: DataFrame) -> DataFrame:
     """How late valid log records reached the collector, per event month.
 
@@ -249,7 +262,7 @@ def arrival_delay_report(records: DataFrame) -> DataFrame:
     streaming window should allow.
     """
     dated = with_event_time(records).filter(F.col("event_time").isNotNull() & F.col("arrived").isNotNull())
-    delay = F.timestamp_diff("SECOND", F.col("event_time"), F.col("arrived"))
+    delay = _seconds_between("event_time", "arrived")
     return (
         dated.withColumn("delay", delay)
         .groupBy("year", "month_number")
@@ -273,8 +286,8 @@ def error_bursts(
     """Host periods whose error count stands out against the host's usual period.
 
     Errors are records whose tidied level is ERROR or FATAL, with a valid
-    datetime and a host. Periods are calendar ``unit``s (``"hour"``,
-    ``"day"``, ...). For every host the typical period is the median of its
+    datetime and a host. Periods are calendar ``unit``s (``"minute"``,
+    ``"hour"``, ``"day"``, ``"month"`` or ``"year"``). For every host the typical period is the median of its
     error counts over the periods that had errors; a period is a burst when
     it has at least ``min_errors`` errors and at least ``factor`` times that
     median. Returns ``(host, period_start, errors, typical_errors)``.
@@ -289,7 +302,7 @@ def error_bursts(
         & F.col("host").isNotNull()
         & tidy_level(F.col("level")).isin(*ERROR_LEVELS)
     )
-    hourly = errors.groupBy("host", F.date_trunc(unit, "event_time").alias("period_start")).agg(
+    hourly = errors.groupBy("host", _period_start("event_time", unit).alias("period_start")).agg(
         F.count(F.lit(1)).alias("errors")
     )
     typical = hourly.groupBy("host").agg(
@@ -317,7 +330,7 @@ def host_silences(records: DataFrame, bucket: str = "minute") -> DataFrame:
     """
     times = with_event_time(records).filter(
         F.col("event_time").isNotNull() & F.col("host").isNotNull()
-    ).select("host", "event_time", F.date_trunc(bucket, "event_time").alias("bucket"))
+    ).select("host", "event_time", _period_start("event_time", bucket).alias("bucket"))
 
     in_bucket = Window.partitionBy("host", "bucket").orderBy("event_time")
     inner = (
@@ -334,7 +347,7 @@ def host_silences(records: DataFrame, bucket: str = "minute") -> DataFrame:
         .select("host", "start", F.col("first").alias("end"))
     )
     gaps = inner.unionByName(across).withColumn(
-        "gap", F.timestamp_diff("SECOND", F.col("start"), F.col("end"))
+        "gap", _seconds_between("start", "end")
     )
     longest = gaps.groupBy("host").agg(
         F.min_by(

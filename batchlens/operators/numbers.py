@@ -18,14 +18,13 @@ TOTAL_DECIMAL = "decimal(38,10)"
 def exact_total(c: Column | str) -> Column:
     """Sum of the non-null values, added as decimals; NULL when there are none.
 
-    Non-finite values (NaN, infinities) cannot be decimals; if any occur the
-    plain double sum is returned, which carries them as IEEE arithmetic does.
+    If any value is changed by the decimal type (too large, too small, NaN or
+    infinite), or their sum doesn't fit it, the plain double sum is returned.
     """
     c = F.col(c) if isinstance(c, str) else c
-    finite = F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
-    non_finite = F.count_if(c.isNotNull() & F.isnull(finite))
-    decimal_sum = F.sum(finite.try_cast(TOTAL_DECIMAL)).try_cast("double")
-    return F.when(non_finite > 0, F.sum(c)).otherwise(decimal_sum)
+    decimal = c.try_cast(TOTAL_DECIMAL)
+    changed = F.count_if(c.isNotNull() & ~decimal.cast("double").eqNullSafe(c))
+    return F.coalesce(F.when(changed == 0, F.try_sum(decimal)).cast("double"), F.sum(c))
 
 
 def number_summary(numbers: DataFrame, value_col: str = "value") -> DataFrame:

@@ -190,7 +190,8 @@ def join_report(visits: DataFrame, users: DataFrame) -> DataFrame:
     )
     # A NULL visit key matches nothing, so it stays an unmatched visit row.
     per_key = v.join(u, "user_id", "full").na.fill(0, ["v", "u", "u_null_name"])
-    vv, uu, un = F.col("v"), F.col("u"), F.col("u_null_name")
+    # Products of two tables' row counts can pass the range of a long.
+    vv, uu, un = (F.col(c).cast("decimal(19,0)") for c in ("v", "u", "u_null_name"))
     s = per_key.agg(
         F.sum(vv * uu).alias("inner_rows"),
         F.sum(F.when(uu == 0, vv).otherwise(F.lit(0))).alias("lone_visits"),
@@ -206,9 +207,9 @@ def join_report(visits: DataFrame, users: DataFrame) -> DataFrame:
     def kind(name: str, rows: Column, blank: Column, zero_visits: Column) -> Column:
         return F.struct(
             F.lit(name).alias("join_type"),
-            rows.cast("bigint").alias("rows"),
-            blank.cast("bigint").alias("blank_names"),
-            zero_visits.cast("bigint").alias("zero_visits"),
+            rows.cast("decimal(38,0)").alias("rows"),
+            blank.cast("decimal(38,0)").alias("blank_names"),
+            zero_visits.cast("decimal(38,0)").alias("zero_visits"),
         )
 
     kinds = F.array(

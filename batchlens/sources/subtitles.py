@@ -39,7 +39,7 @@ def read_subtitle_tree(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
         .select("path")
     )
-    empty = _file_keys(listed).join(_file_keys(non_empty), ["course_id", "file_name"], "left_anti").select(
+    empty = _file_keys(listed).join(_file_keys(non_empty, escaped=False), ["course_id", "file_name"], "left_anti").select(
         "course_id", "file_name", F.lit(0).alias("pos"), F.lit("").alias("raw")
     )
 
@@ -51,9 +51,9 @@ def read_subtitle_tree(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _file_keys(df: DataFrame) -> DataFrame:
-    """Replace ``path`` by its course folder and file name (URI escapes decoded)."""
-    decoded = F.try_url_decode(F.regexp_replace("path", r"\+", "%2B"))
+def _file_keys(df: DataFrame, *, escaped: bool = True) -> DataFrame:
+    """Replace ``path`` by its course folder and file name (URI escapes decoded, if ``escaped``)."""
+    decoded = F.try_url_decode(F.regexp_replace("path", r"\+", "%2B")) if escaped else F.col("path")
     return (
         df.withColumn("course_id", F.regexp_extract(decoded, _PATH_PARTS, 1).try_cast("bigint"))
         .withColumn("file_name", F.regexp_extract(decoded, _PATH_PARTS, 2))

@@ -153,3 +153,12 @@ def test_keyword_trends_brute_force(spark):
     for word, (seen, slope) in expected.items():
         assert got[word][1] == seen and abs(got[word][2] - slope) < 1e-9
     assert got["spark"][0] == 1
+
+
+def test_trend_takes_dates_as_lecture_numbers(spark):
+    lines = spark.createDataFrame(
+        [(1, f"lecture-2024{m:02d}{d:02d}.srt", 1, "gradient " * (m + 1)) for m in range(1, 7) for d in range(1, 27)],
+        "course_id long, file_name string, line_no int, line string",
+    )
+    stop = spark.createDataFrame([("with",)], "word string")
+    assert [r.word for r in keywords.keyword_trends(lines, stop).collect()] == ["gradient"]

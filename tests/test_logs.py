@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from batchlens.operators import logs
 
 SHORT_LINES = [
-    "WARN: Tuesday 4 September 0405",
-    "ERROR: Tuesday 4 September 0408",
-    "FATAL: Wednesday 5 September 1632",
-    "ERROR: Friday 7 September 1854",
-    "WARN: Saturday 8 September 1942",
+    "INFO: started",
+    "WARN: disk 91 % full",
+    "WARN: disk 97 % full",
+    "ERROR: write failed",
 ]
 
 ODD_LINES = [
@@ -24,15 +25,14 @@ ODD_LINES = [
     "warn:\ttab inside",
     " ERROR: leading space",
     "DEBUG:",
-    "WARN: Tuesday 4 September 0405",
+    "WARN: disk 91 % full",
 ]
 
 RECORDS = [
-    ("WARN", "2016-12-31 04:19:32"),
-    ("FATAL", "2016-12-31 03:22:34"),
-    ("WARN", "2016-12-31 03:21:21"),
-    ("INFO", "2015-4-21 14:32:21"),
-    ("FATAL", "2015-4-21 19:23:20"),
+    ("ERROR", "2018-7-1 00:00:00"),  # first second of a month, not padded
+    ("WARN", "2017-12-31 23:59:59"),  # last second of a year
+    ("WARN", "2018-12-05 08:00:00"),  # the same month a year later
+    ("INFO", "2016-02-29 12:00:00"),  # leap day
 ]
 
 ODD_RECORDS = [
@@ -43,7 +43,7 @@ ODD_RECORDS = [
     (" ERROR", "2016-02-30 10:00:00"),
     ("Error", "2016-2-29 10:00:00"),
     ("", "2016-3-1 10:00:00"),
-    ("INFO", "2015-4-21 14:32:21"),
+    ("INFO", "2016-2-29 23:10:00"),
 ]
 
 
@@ -57,7 +57,7 @@ def _records(spark, rows):
 
 def test_level_counts_sample_lines(spark):
     got = {r.level: r.line_count for r in logs.level_counts(_lines(spark, SHORT_LINES)).collect()}
-    assert got == {"WARN": 2, "ERROR": 2, "FATAL": 1}
+    assert got == {"INFO": 1, "WARN": 2, "ERROR": 1}
 
 
 def test_level_counts_odd_lines(spark):
@@ -68,10 +68,10 @@ def test_level_counts_odd_lines(spark):
 
 def test_tokens_sample_lines(spark):
     tokens = [r.token for r in logs.line_tokens(_lines(spark, SHORT_LINES)).collect()]
-    assert len(tokens) == 20
+    assert len(tokens) == 13
     assert tokens.count("WARN:") == 2
     all_pieces = sum(len(x.split(" ")) for x in SHORT_LINES)
-    assert all_pieces == 25
+    assert all_pieces == 15
 
 
 def test_tokens_brute_force(spark):
@@ -86,7 +86,7 @@ def test_tokens_brute_force(spark):
 
 def test_level_month_counts(spark):
     got = {(r.level, r.month): r.total for r in logs.level_month_counts(_records(spark, RECORDS)).collect()}
-    assert got == {("WARN", "December"): 2, ("FATAL", "December"): 1, ("INFO", "April"): 1, ("FATAL", "April"): 1}
+    assert got == {("WARN", "December"): 2, ("ERROR", "July"): 1, ("INFO", "February"): 1}
 
 
 def test_level_month_counts_odd(spark, ansi):
@@ -112,7 +112,7 @@ def test_level_datetime_counts(spark):
 
 def test_monthly_report_order(spark):
     rows = [tuple(r) for r in logs.monthly_report(_records(spark, RECORDS)).collect()]
-    assert rows == [("FATAL", "April", 1), ("INFO", "April", 1), ("FATAL", "December", 1), ("WARN", "December", 2)]
+    assert rows == [("INFO", "February", 1), ("ERROR", "July", 1), ("WARN", "December", 2)]
 
 
 def test_monthly_report_monthless_groups_first(spark):
@@ -126,8 +126,8 @@ def test_monthly_report_monthless_groups_first(spark):
 def test_pivot_matches_counts_and_dense_report(spark):
     df = _records(spark, RECORDS + ODD_RECORDS)
     pivot = {r.level: r.asDict() for r in logs.level_month_pivot(df).collect()}
-    assert pivot["FATAL"]["April"] == 1 and pivot["FATAL"]["December"] == 1
-    assert pivot["INFO"]["April"] == 2 and pivot["INFO"]["December"] is None
+    assert pivot["ERROR"]["July"] == 1 and pivot["ERROR"]["December"] is None
+    assert pivot["INFO"]["February"] == 2 and pivot["INFO"]["December"] is None
     assert pivot["WARN"]["April"] is None and pivot["WARN"]["December"] == 3
     assert all(pivot[" ERROR"][m] is None for m in ("January", "February", "December"))
     assert None in pivot
@@ -147,8 +147,8 @@ def test_dense_report_types(spark):
 
 def test_level_year_month_report(spark):
     rows = [tuple(r) for r in logs.level_year_month_report(_records(spark, RECORDS + ODD_RECORDS)).collect()]
-    assert rows[0] == ("FATAL", 2015, 4, "April", 1)
-    assert ("WARN", 2017, 12, "December", 1) in rows
+    assert rows[0] == (None, 2016, 1, "January", 1)
+    assert ("WARN", 2017, 12, "December", 2) in rows
     keys = [(r[1], r[2]) for r in rows]
     assert keys == sorted(keys)
     assert all(r[1] is not None for r in rows)
@@ -165,7 +165,7 @@ def test_clean_monthly_report(spark):
 def test_month_projection(spark):
     rows = logs.month_projection(_records(spark, RECORDS + ODD_RECORDS)).collect()
     assert len(rows) == len(RECORDS) + len(ODD_RECORDS)
-    assert Row(level="INFO", month="April", month_number=4) in rows
+    assert Row(level="INFO", month="February", month_number=2) in rows
     assert Row(level="WARN", month=None, month_number=None) in rows
 
 
@@ -227,9 +227,9 @@ def test_error_bursts_brute_force(spark):
 def test_level_share_by_month(spark):
     got = {(r.month, r.level): (r.total, r.share) for r in
            logs.level_share_by_month(_records(spark, RECORDS + ODD_RECORDS)).collect()}
-    assert got[("December", "WARN")] == (3, 3 / 4)  # FATAL has the fourth December record
-    assert got[("April", "INFO")] == (2, 2 / 3)
-    assert ("February", "ERROR") in got and got[("February", "ERROR")][1] == 1.0
+    assert got[("December", "WARN")] == (3, 1.0)
+    assert got[("February", "INFO")] == (2, 2 / 3)
+    assert got[("February", "ERROR")] == (1, 1 / 3)
     assert all(level not in ("", None) for _, level in got)
     by_month = {}
     for (month, _), (_, share) in got.items():
@@ -258,3 +258,18 @@ def test_host_silences_brute_force(spark):
     best = max(gaps, key=lambda g: (g[0], -g[1].timestamp()))
     assert got["a.example"] == (len(a), int(best[0]), best[1], best[2])
     assert got["b.example"] == (1, None, None, None)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_gaps_do_not_depend_on_the_session_zone(spark, zone):
+    # Clocks in New York went forward on this night.
+    times = [f"2016-03-13 0{hour}:{minute:02d}:00" for hour in (1, 2, 3) for minute in range(60)]
+    df = spark.createDataFrame([("INFO", t, "h") for t in times], "level string, datetime string, host string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert logs.host_silences(df).first().longest_gap_seconds == 60
+        late = df.withColumn("arrived", F.expr("to_timestamp_ntz(datetime) + INTERVAL 40 SECONDS"))
+        assert logs.arrival_delay_report(late).first().max_delay_seconds == 40
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

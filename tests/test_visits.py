@@ -9,9 +9,10 @@ import pytest
 
 from batchlens.operators import visits
 
-VISITS = [(1, 10), (2, 15), (3, 8), (4, 5)]
+# A user with two tallies, one with none visited, and one that is unknown.
+VISITS = [(21, 3), (21, 4), (35, 0), (77, 9)]
 # Made-up user names.
-USERS = [(1, "Ada"), (2, "Bo"), (4, "Cy"), (5, "Di"), (6, "Ed")]
+USERS = [(21, "Noor"), (35, "Ilse"), (40, "Tam")]
 
 
 def _frames(spark, v, u):
@@ -48,11 +49,11 @@ JOINS = {"inner": visits.join_inner, "left": visits.join_left, "right": visits.j
 def test_sample_rows(spark):
     v, u = _frames(spark, VISITS, USERS)
     counts = {k: fn(v, u).count() for k, fn in JOINS.items()}
-    assert counts == {"inner": 3, "left": 4, "right": 5, "full": 6}
+    assert counts == {"inner": 3, "left": 4, "right": 4, "full": 5}
     left = {r.user_id: r.name for r in visits.join_left(v, u).collect()}
-    assert left[3] == "BLANK" and left[1] == "ADA"
+    assert left[77] == "BLANK" and left[1] == "ADA"
     right = {r.user_id: r.visits for r in visits.join_right(v, u).collect()}
-    assert right[5] == 0 and right[6] == 0
+    assert right[35] == 0 and right[40] == 0
     assert counts["full"] == counts["left"] + counts["right"] - counts["inner"]
 
 
