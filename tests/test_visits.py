@@ -51,7 +51,7 @@ def test_sample_rows(spark):
     counts = {k: fn(v, u).count() for k, fn in JOINS.items()}
     assert counts == {"inner": 3, "left": 4, "right": 4, "full": 5}
     left = {r.user_id: r.name for r in visits.join_left(v, u).collect()}
-    assert left[77] == "BLANK" and left[1] == "ADA"
+    assert left[77] == "BLANK" and left[21] == "NOOR"
     right = {r.user_id: r.visits for r in visits.join_right(v, u).collect()}
     assert right[35] == 0 and right[40] == 0
     assert counts["full"] == counts["left"] + counts["right"] - counts["inner"]
