@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -228,12 +229,35 @@ def test_language_model_prefers_texts_like_the_target(spark):
     kinds = [WORDS[:6], WORDS[6:]]
     texts = [" ".join(rng.choices(kinds[i % 2], k=40)) for i in range(80)] + [None, ""]
     target = spark.range(0, 40, 2).withColumnRenamed("id", "doc_id")
-    got = {r.doc_id: r for r in language_model.cross_entropy_difference(table(spark, texts), target, vocabulary_size=100).collect()}
+    got = {r.doc_id: r for r in language_model.cross_entropy_difference(table(spark, texts), target, chunk_chars=3000).collect()}
     held_out = range(40, 80)
     assert max(got[i].score for i in held_out if i % 2 == 0) < min(got[i].score for i in held_out if i % 2)
     assert got[80].score is None and got[81].n_words == 0
 
 
+def test_language_model_losses_match_plain_counts(spark):
+    texts = ["a b a c", "a b", "c c b a", "b a b", "A", None]
+    target = spark.createDataFrame([(0,), (3,), (77,), (None,)], "doc_id long")
+    got = language_model.cross_entropy_difference(table(spark, texts), target, chunk_chars=5).collect()
+    assert sorted(r.doc_id for r in got) == list(range(6))
+    for row in got:
+        words = (texts[row.doc_id] or "").lower().split()
+        for column, ids in (("target_loss", {0, 3}), ("background_loss", {1, 2, 4})):
+            others = [texts[i].lower().split() for i in ids - {row.doc_id}]
+            sizes = [sum(len(texts[i].split()) for i in part - {row.doc_id}) for part in ({0, 3}, ids)]
+            scale = min(1, sizes[0] / sizes[1])
+
+            def single(w):
+                return (scale * sum(o.count(w) for o in others) + 1) / (scale * sizes[1] + 3)
+
+            bits = -math.log2(single(words[0])) if words else None
+            for a, b in zip(words, words[1:]):
+                pairs = scale * sum((x, y) == (a, b) for o in others for x, y in zip(o, o[1:]))
+                smooth = language_model.SMOOTHING
+                bits -= math.log2((pairs + smooth * single(b)) / (scale * sum(o.count(a) for o in others) + smooth))
+            assert row[column] == (pytest.approx(bits / len(words), rel=1e-6) if words else None)
+
+
 def test_mixture_reaches_its_targets(spark):
     rng = random.Random(6)
     kinds = {"a": WORDS[:6], "b": WORDS[6:]}
