@@ -217,3 +217,24 @@ def center_grade_mix(exams: DataFrame, grades: Sequence[str] = GRADES) -> DataFr
 def counts_by_subject_year(exams: DataFrame) -> DataFrame:
     """Rows per subject and year as written: ``(subject, year, total)``."""
     return exams.groupBy("subject", "year").agg(F.count(F.lit(1)).alias("total"))
+
+
+def student_progress(exams: DataFrame) -> DataFrame:
+    """How each student's score in a subject changed from the first sitting to the latest.
+
+    A sitting is a year and quarter, and its best score counts. Rows need a
+    subject, a year of four digits, a quarter of 1 to 4 and a score of 0 to
+    100. Returns ``(student_id, subject, sittings, first_score, last_score,
+    change)`` for students with two sittings or more; repeated rows change
+    nothing.
+    """
+    rows = exams.select(
+        "student_id", "subject", *(to_int(c).cast("int").alias(c) for c in ("year", "quarter", "score"))
+    ).filter("subject IS NOT NULL AND year BETWEEN 1000 AND 9999 AND quarter BETWEEN 1 AND 4 AND score BETWEEN 0 AND 100")
+    sittings = rows.groupBy("student_id", "subject", "year", "quarter").agg(F.max("score").alias("score"))
+    when = F.struct("year", "quarter")
+    return sittings.groupBy("student_id", "subject").agg(
+        F.count(F.lit(1)).alias("sittings"),
+        F.min_by("score", when).alias("first_score"),
+        F.max_by("score", when).alias("last_score"),
+    ).filter("sittings >= 2").withColumn("change", F.col("last_score") - F.col("first_score"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import clean_line, code_point_length, has_ascii_letter, space_pieces
@@ -231,3 +231,23 @@ def keyword_trends(
     return ranked.select(
         course_col, F.col("rank").cast("int"), "word", "lectures", "occurrences", "slope"
     )
+
+
+def lecture_index(lines: DataFrame, min_length: int = KEYWORD_MIN_LENGTH) -> DataFrame:
+    """For each keyword, the lectures that say it, how often, and when first.
+
+    Returns ``(word, course_id, file_name, occurrences, first_ms)``. A line
+    starts at the first time of the nearest timing line above it in its file;
+    ``first_ms`` is NULL if no line with the word has one. Lines are put in
+    order within one file at a time.
+    """
+    time = r"([0-9]{2}):([0-9]{2}):([0-9]{2}),([0-9]{3})"
+    timing = rf"^\s*{time} --> {time}\s*$"
+    parts = [F.regexp_extract("line", timing, i).try_cast("bigint") for i in range(1, 5)]
+    start = F.when(F.col("line").rlike(timing), ((parts[0] * 60 + parts[1]) * 60 + parts[2]) * 1000 + parts[3])
+    above = Window.partitionBy("course_id", "file_name").orderBy("line_no")
+    timed = lines.withColumn("start", start).withColumn("start", F.last("start", ignorenulls=True).over(above))
+    words = subtitle_words(timed, min_length=min_length, keep=["course_id", "file_name", "start"])
+    return words.groupBy("word", "course_id", "file_name").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.min("start").alias("first_ms")
+    )

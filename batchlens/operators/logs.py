@@ -365,6 +365,101 @@ def host_silences(records: DataFrame, bucket: str = "minute") -> DataFrame:
     )
 
 
+def _marks_so_far(rows: DataFrame, mark: str, order: list) -> DataFrame:
+    """``rows`` with ``marks``: the host's marked rows up to and including this one.
+
+    ``mark`` is a column of 0 and 1, and ``order`` follows the event time.
+    Rows are put in order within a host's minute only; earlier minutes count
+    by their sums, one small row each, so a busy host never sits in one window.
+    """
+    rows = rows.withColumn("minute", _period_start("event_time", "minute"))
+    earlier = Window.partitionBy("host").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("host", "minute").agg(F.sum(mark).alias("n")).select(
+        "host", "minute", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    inside = F.sum(mark).over(Window.partitionBy("host", "minute").orderBy("event_time", *order))
+    return rows.withColumn("inside", inside).join(before, ["host", "minute"]).withColumn(
+        "marks", F.col("before") + F.col("inside")
+    ).drop("minute", "inside", "before")
+
+
+def _host_events(records: DataFrame) -> DataFrame:
+    """Records with a host and a valid datetime, and their tidied level."""
+    dated = with_event_time(records).filter(F.col("event_time").isNotNull() & F.col("host").isNotNull())
+    return dated.withColumn("level", F.coalesce(tidy_level(F.col("level")), F.lit("")))
+
+
+def host_error_streaks(records: DataFrame) -> DataFrame:
+    """Each host's longest run of consecutive ERROR and FATAL records.
+
+    Returns ``(host, longest_streak, streak_start, streak_end)``, the earliest
+    of equally long runs, and 0 with NULL times for a host without errors.
+    Records follow each other by event time, then arrival, then errors last.
+    Errors with equally many other records before them form a run, so runs are
+    found by counting and never gathered.
+    """
+    events = _host_events(records).select(
+        "host", "event_time", "arrived", (~F.col("level").isin(*ERROR_LEVELS)).cast("int").alias("is_other")
+    )
+    runs = _marks_so_far(events, "is_other", ["arrived", F.desc("is_other")]).filter("is_other = 0").groupBy(
+        "host", "marks"
+    ).agg(F.count(F.lit(1)).alias("n"), F.min("event_time").alias("start"), F.max("event_time").alias("end"))
+    longest = runs.groupBy("host").agg(F.min(F.struct((-F.col("n")).alias("n"), "marks", "start", "end")).alias("run"))
+    return events.select("host").distinct().join(longest, "host", "left").select(
+        "host",
+        F.coalesce(-F.col("run.n"), F.lit(0)).alias("longest_streak"),
+        F.col("run.start").alias("streak_start"),
+        F.col("run.end").alias("streak_end"),
+    )
+
+
+def fatal_forewarning(records: DataFrame) -> DataFrame:
+    """For every fatal event, its host's warnings since the fatal event before.
+
+    A fatal event is a host and time with a FATAL record. Returns ``(host,
+    event_time, warnings, first_warning, last_warning)``, counting WARN and
+    ERROR records strictly between the two events. Records are first combined
+    to one row for each host and second.
+    """
+    seconds = _host_events(records).filter(F.col("level").isin("WARN", *ERROR_LEVELS)).groupBy("host", "event_time").agg(
+        F.max((F.col("level") == "FATAL").cast("int")).alias("is_fatal"),
+        F.count_if(F.col("level") != "FATAL").alias("n"),
+    )
+    fatal = F.col("is_fatal") == 1
+    warned = F.when(~fatal, F.col("event_time"))
+    return (
+        _marks_so_far(seconds, "is_fatal", [])
+        .groupBy("host", (F.col("marks") - F.col("is_fatal")).alias("event"))
+        .agg(
+            F.max(F.when(fatal, F.col("event_time"))).alias("event_time"),
+            F.sum(F.when(fatal, 0).otherwise(F.col("n"))).alias("warnings"),
+            F.min(warned).alias("first_warning"),
+            F.max(warned).alias("last_warning"),
+        )
+        .filter(F.col("event_time").isNotNull())
+        .drop("event")
+    )
+
+
+def error_message_patterns(records: DataFrame) -> DataFrame:
+    """Errors grouped by their message with every number replaced by ``#``.
+
+    Only a message's first line counts, so traces group by what they report.
+    Returns ``(pattern, total, hosts, first_seen, last_seen)``; NULL messages
+    form one pattern. Hosts are combined before they are counted, so a common
+    pattern sends one row per task and host.
+    """
+    errors = with_event_time(records).filter(tidy_level(F.col("level")).isin(*ERROR_LEVELS))
+    pattern = F.regexp_replace(F.substring_index("message", "\n", 1), "[0-9]+", "#")
+    by_host = errors.groupBy(pattern.alias("pattern"), "host").agg(
+        F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    )
+    return by_host.groupBy("pattern").agg(
+        F.sum("n").alias("total"), F.count("host").alias("hosts"),
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
+    )
+
+
 def host_level_counts(records: DataFrame) -> DataFrame:
     """Records per host and level as written: ``(host, level, total)``."""
     return records.groupBy("host", "level").agg(F.count(F.lit(1)).alias("total"))

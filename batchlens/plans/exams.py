@@ -170,3 +170,23 @@ def exam_counts_by_subject_year(spark: SparkSession, tables_dir: str) -> DataFra
 EXAM_COUNTS_BY_SUBJECT_YEAR_SQL = """
 SELECT subject, year, count(*) AS total FROM exam_results GROUP BY subject, year
 """
+
+
+def student_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's change of score in a subject from the first sitting to the latest."""
+    return exams.student_progress(_exams(spark, tables_dir))
+
+
+STUDENT_PROGRESS_SQL = f"""
+WITH rows AS (
+  SELECT student_id, subject, {int_sql("year")} AS y, {int_sql("quarter")} AS q, {int_sql("score")} AS s
+  FROM exam_results
+), sittings AS (
+  SELECT student_id, subject, y, q, max(s) AS s FROM rows
+  WHERE subject IS NOT NULL AND y BETWEEN 1000 AND 9999 AND q BETWEEN 1 AND 4 AND s BETWEEN 0 AND 100
+  GROUP BY ALL
+)
+SELECT student_id, subject, count(*) AS sittings, arg_min(s, 10 * y + q) AS first_score,
+       arg_max(s, 10 * y + q) AS last_score, arg_max(s, 10 * y + q) - arg_min(s, 10 * y + q) AS change
+FROM sittings GROUP BY student_id, subject HAVING count(*) >= 2
+"""

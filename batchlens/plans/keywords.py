@@ -191,3 +191,30 @@ SELECT course_id, CAST(rank AS INTEGER) AS rank, word, lectures, occurrences, sl
   FROM trends WHERE slope > 0)
 WHERE rank <= 10
 """
+
+
+def lecture_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An index from keywords to lectures, written in word order for quick look-up."""
+    index = keywords.lecture_index(_lines(spark, tables_dir)).orderBy("word", "course_id", "file_name")
+    return write_table(index, new_output_dir(spark, "lecture_search_index"))
+
+
+LECTURE_SEARCH_INDEX_SQL = r"""
+WITH timed AS (
+  SELECT *, regexp_extract(line, '^[\s\x0B]*([0-9]{2}):([0-9]{2}):([0-9]{2}),([0-9]{3}) --> [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}[\s\x0B]*$',
+                           ['h', 'm', 's', 'ms']) AS t
+  FROM subtitle_lines
+), started AS (
+  SELECT *, last_value(CASE WHEN t.h <> '' THEN
+           ((TRY_CAST(t.h AS BIGINT) * 60 + TRY_CAST(t.m AS BIGINT)) * 60 + TRY_CAST(t.s AS BIGINT)) * 1000
+             + TRY_CAST(t.ms AS BIGINT) END IGNORE NULLS)
+           OVER (PARTITION BY course_id, file_name ORDER BY line_no) AS start
+  FROM timed
+), cleaned AS (
+  SELECT course_id, file_name, start, lower(regexp_replace(line, '[^a-zA-Z\t\n\x0B\f\r ]', '', 'g')) AS c FROM started
+), words AS (
+  SELECT course_id, file_name, start, unnest(string_split(c, ' ')) AS word FROM cleaned WHERE regexp_matches(c, '[a-z]')
+)
+SELECT word, course_id, file_name, count(*) AS occurrences, min(start) AS first_ms
+FROM words WHERE length(word) > 3 GROUP BY word, course_id, file_name
+"""

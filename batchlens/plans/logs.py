@@ -247,3 +247,61 @@ SELECT DISTINCT level, datetime, host, message, arrived FROM log_records
 def approx_distinct_hosts_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct hosts per calendar month (HyperLogLog sketch)."""
     return sketches.approx_distinct_hosts_per_month(_records(spark, tables_dir))
+
+
+def host_error_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each host's longest run of consecutive errors, with its first and last time."""
+    return logs.host_error_streaks(_records(spark, tables_dir))
+
+
+HOST_ERROR_STREAKS_SQL = DATED_LOGS_CTE + """
+, events AS (
+  SELECT host, event_time, arrived, coalesce(upper(trim(level, ' ')) IN ('ERROR', 'FATAL'), false) AS is_error
+  FROM dated WHERE event_time IS NOT NULL AND host IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (NOT is_error) OVER (
+           PARTITION BY host ORDER BY event_time, arrived NULLS FIRST, is_error) AS others
+  FROM events
+), runs AS (
+  SELECT host, others, count(*) AS n, min(event_time) AS streak_start, max(event_time) AS streak_end
+  FROM numbered WHERE is_error GROUP BY host, others
+), longest AS (
+  SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY host ORDER BY n DESC, others) = 1
+)
+SELECT host, coalesce(n, 0) AS longest_streak, streak_start, streak_end
+FROM (SELECT DISTINCT host FROM events) LEFT JOIN longest USING (host)
+"""
+
+
+def fatal_forewarning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fatal event, its host's warnings since the fatal event before."""
+    return logs.fatal_forewarning(_records(spark, tables_dir))
+
+
+FATAL_FOREWARNING_SQL = DATED_LOGS_CTE + """
+, events AS (
+  SELECT host, event_time, upper(trim(level, ' ')) AS level
+  FROM dated WHERE event_time IS NOT NULL AND host IS NOT NULL
+), fatals AS (
+  SELECT host, event_time, lag(event_time) OVER (PARTITION BY host ORDER BY event_time) AS previous
+  FROM (SELECT DISTINCT host, event_time FROM events WHERE level = 'FATAL')
+)
+SELECT f.host, f.event_time, count(w.event_time) AS warnings,
+       min(w.event_time) AS first_warning, max(w.event_time) AS last_warning
+FROM fatals f LEFT JOIN events w
+  ON w.host = f.host AND w.level IN ('WARN', 'ERROR') AND w.event_time < f.event_time
+ AND (f.previous IS NULL OR w.event_time > f.previous)
+GROUP BY f.host, f.event_time
+"""
+
+
+def error_message_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors grouped by message without its numbers: how many, on how many hosts, and when."""
+    return logs.error_message_patterns(_records(spark, tables_dir))
+
+
+ERROR_MESSAGE_PATTERNS_SQL = DATED_LOGS_CTE + r"""
+SELECT regexp_replace(split_part(message, chr(10), 1), '[0-9]+', '#', 'g') AS pattern,
+       count(*) AS total, count(DISTINCT host) AS hosts, min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM dated WHERE upper(trim(level, ' ')) IN ('ERROR', 'FATAL') GROUP BY 1
+"""
