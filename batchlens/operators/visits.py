@@ -30,8 +30,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.operators.lookup import broadcast_if_bounded
-
 # A visit key is hot when it holds more than 1/HOT_KEY_SHARE of the keyed
 # visit rows; there can be at most HOT_KEY_SHARE hot keys.
 HOT_KEY_SHARE = 1000
@@ -64,10 +62,13 @@ def hot_keys(visits: DataFrame, share: int = HOT_KEY_SHARE) -> DataFrame:
 
 
 def _keyed_join(visits: DataFrame, users: DataFrame, how: str, share: int = HOT_KEY_SHARE) -> DataFrame:
-    """Visit rows with a key joined to users (``inner`` or ``left``), hot keys apart."""
+    """Visit rows with a key joined to users (``inner`` or ``left``), hot keys apart.
+
+    User ids are unique, so the users of hot keys are ``share`` rows at most.
+    """
     keyed = visits.filter(F.col("user_id").isNotNull())
     hot = F.broadcast(hot_keys(keyed, share))
-    hot_users = broadcast_if_bounded(users.join(hot, "user_id", "left_semi"))
+    hot_users = F.broadcast(users.join(hot, "user_id", "left_semi"))
     cold = keyed.join(hot, "user_id", "left_anti").join(users, "user_id", how)
     hot_rows = keyed.join(hot, "user_id", "left_semi").join(hot_users, "user_id", how)
     columns = ["user_id", "visits", "name"]

@@ -137,3 +137,20 @@ def test_replayed_and_partial_attempts_are_read_once(spark, scratch):
     assert got == {"a": 5, "b": 2}
     counts.publish_batch(spark.createDataFrame([], "word string, occurrences long"), 3, path)
     assert counts.published_batches(spark, path).count() == 3
+
+
+def test_readers_start_from_a_snapshot_and_the_newest_batches(spark, scratch):
+    words, levels = f"{scratch}/snapshot_changes", f"{scratch}/newest_levels"
+    for batch_id, rows in enumerate([[("old", 1), ("both", 2)], [("both", 5)], [("new", 1), ("both", 6)]]):
+        if batch_id == 2:
+            first = counts.snapshot_keyword_counts(spark, words, f"{scratch}/snapshot_1")
+            assert {tuple(r) for r in first.collect()} == {("old", 1), ("both", 5)}
+        counts.publish_batch(spark.createDataFrame(rows, "word string, occurrences long"), batch_id, words)
+        counts.publish_batch(spark.createDataFrame([("INFO", "May", batch_id)], "level string, month string, total long"), batch_id, levels)
+    want = {("old", 1), ("both", 6), ("new", 1)}
+    current = counts.read_keyword_counts(spark, words, f"{scratch}/snapshot_1")
+    assert {tuple(r) for r in current.collect()} == want
+    second = counts.snapshot_keyword_counts(spark, words, f"{scratch}/snapshot_2", f"{scratch}/snapshot_1")
+    assert {tuple(r) for r in second.collect()} == want
+    assert [tuple(r) for r in counts.read_level_month_counts(spark, levels).collect()] == [("INFO", "May", 2)]
+
