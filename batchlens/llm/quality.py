@@ -4,14 +4,15 @@ Several simple checks vote on each text: good, junk, or no opinion. How often
 each vote is right is estimated from how the votes agree over all documents
 (expectation-maximisation with two hidden classes), and so every combination
 of votes gets a probability of being good. A linear scorer then learns these
-probabilities from the shapes of the words, which every text has, and decides.
+probabilities from the shapes of the words, which every text has, and from how
+much of the text repeats itself, and decides. As a corpus may hold few texts
+that repeat a phrase, the scorer also learns from phrases pasted many times.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ _RUN = re.compile(rb"(.)\1+")
 _SIGNS = re.compile(rb"[^aA0.,;:!?'\"()-]")
 #: Words added to every text when shares are taken, so that one odd word in a short text says little.
 FEW = 10
+#: Words in a row that make a repeated phrase; clean texts seldom repeat so many, even long ones.
+RUN_WORDS = 4
 #: Share of words from which a check says junk, and up to which it says good.
 CHECKS = {
     "odd_signs": (0.10, 0.02),
@@ -59,6 +62,31 @@ class _Slots(dict):
         return found
 
 
+def repetition(words: list[bytes]) -> float:
+    """Share of the text that repeats: words equal to the one before, or phrases.
+
+    Phrases count from half of the text on, so a text that holds everything twice doesn't repeat yet.
+    """
+    n = len(words)
+    keys = np.fromiter(map(hash, words), np.int64, n)
+    again = np.count_nonzero(keys[1:] == keys[:-1]) / n
+    starts = n - RUN_WORDS + 1
+    if starts < 1:
+        return again
+    runs = np.zeros(starts, np.int64)
+    for i in range(RUN_WORDS):
+        runs = runs * 0x5851F42D4C957F2D + keys[i : i + starts]
+    return max(again, 1 - 2 * len(np.unique(runs)) / starts)
+
+
+def pasted(text: str) -> str:
+    """A phrase of 2 to 50 words of the text, pasted 5 to 100 times; the text's hash chooses which."""
+    words, pick = text.split(), xxhash.xxh3_64_intdigest(text.encode())
+    length, times = 2 + pick % 49, 5 + pick // 49 % 96
+    start = pick // 4704 % max(1, len(words) - length)
+    return " ".join(words[start : start + length] * times)
+
+
 def measure(text: str | None, slots: _Slots) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shares of the checks' traits, and the text's features as slots and weights."""
     data = (text or "").encode()
@@ -67,14 +95,14 @@ def measure(text: str | None, slots: _Slots) -> tuple[np.ndarray, np.ndarray, np
     if not n:
         return np.ones(len(CHECKS)), np.zeros(1, np.int64), np.ones(1)
     found = np.fromiter(map(slots.__getitem__, data.translate(_SHAPES).split()), np.int64, n)
-    again = sum(map(eq, words, words[1:])) / n
+    again = repetition(words)
     kinds, counts = np.unique(found, return_counts=True)
     odd, capitals, no_letters, doubled = ((kinds >> i & 1) @ counts / (n + FEW) for i in range(4))
     repeated = again * n / (n + FEW)
     shares = np.array([odd, capitals, no_letters, repeated, doubled, 1 - (len(set(words)) + FEW) / (n + FEW) ** 0.9])
     used, which = np.unique(kinds >> 4, return_inverse=True)
     counts = np.bincount(which, counts)
-    # Slot 0 holds the share of words that repeat the one before.
+    # Slot 0 holds the share that repeats.
     return shares, np.append(used, 0), np.append(np.sqrt(counts / n), np.sqrt(again))
 
 
@@ -157,10 +185,13 @@ def quality_scores(
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = _Slots()
         for batch in batches:
-            found = [measure(t.as_py(), slots) for t in batch[0] if (t.as_py() or "").strip()]
+            texts = [t.as_py() for t in batch[0] if (t.as_py() or "").strip()]
+            found = [measure(t, slots) for t in texts]
+            chances = [good[votes(f[0])] for f in found] + [0.0] * len(texts)
+            found += [measure(pasted(t), slots) for t in texts]
             yield pa.record_batch(
                 [pa.array([f[1] for f in found], pa.list_(pa.int64())), pa.array([f[2] for f in found], pa.list_(pa.float64())),
-                 pa.array([good[votes(f[0])] for f in found], pa.float64())], ["slots", "weights", "good"],
+                 pa.array(chances, pa.float64())], ["slots", "weights", "good"],
             )
 
     chosen = F.pmod(F.xxhash64(F.col(id_col), text), F.lit(1 << 30)) < int(share * (1 << 30))

@@ -224,6 +224,22 @@ def test_quality_agrees_with_held_out_labels(spark, data_root):
     assert quality.drop_junk(docs).columns == docs.columns
 
 
+def test_quality_rejects_repeated_phrases(spark, data_root):
+    docs = read_table(spark, os.path.join(data_root, "sf0.01"), "documents").select("doc_id", "text")
+    labels = read_table(spark, os.path.join(data_root, "sf0.01"), "labels").filter("quality = 1")
+    clean = [r.text.split() for r in docs.join(labels, "doc_id", "left_semi").orderBy("doc_id").collect()]
+    clean = [words for words in clean if len(words) >= 60][:49]
+    # Made up for the test: a phrase of 2 to 50 words pasted 8 to 1000 times, and clean texts written twice.
+    spam = [(-1 - i, " ".join(words[5 : 7 + i] * (8, 40, 1000)[i % 3])) for i, words in enumerate(clean)]
+    twice = [(-101 - i, " ".join(words * 2)) for i, words in enumerate(clean)]
+    made = spark.createDataFrame(spam + twice, "doc_id long, text string")
+    # The scorer sees about a quarter of the texts, so most are new to it.
+    found = quality.quality_scores(docs.union(made), training_rows=275).filter("doc_id < 0 AND quality_kept").collect()
+    kept = [r.doc_id for r in found]
+    assert len(spam) == 49 and sum(i > -100 for i in kept) <= 1
+    assert sum(i < -100 for i in kept) >= 47
+
+
 def test_language_model_prefers_texts_like_the_target(spark):
     rng = random.Random(4)
     kinds = [WORDS[:6], WORDS[6:]]
