@@ -15,6 +15,7 @@ step costs one aggregation that returns a number for each domain.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -66,27 +67,28 @@ class DomainClassifier(NamedTuple):
         return rows.withColumn("_scores", scores).withColumn(chances, F.transform("_scores", chance)).drop("_scores")
 
 
-def fit_domain_classifier(
-    labelled: DataFrame, *, text_col: str = "text", domain_col: str = "domain", max_rows: int = 20_000
-) -> DomainClassifier:
-    """Count the words of each domain in about ``max_rows`` labelled texts.
+def fit_domain_classifier(labelled: DataFrame, *, text_col: str = "text", domain_col: str = "domain") -> DomainClassifier:
+    """Count the texts and words of each domain in all labelled texts.
 
-    The texts are chosen by a hash of text and domain. Rows with a NULL domain
-    are not used. There may be a few hundred domains.
+    Every text counts, so that small domains are found in labels of any size.
+    Rows with a NULL domain are not used. There may be a few hundred domains.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(domain_col).cast("string").alias("domain"))
-    rows = rows.filter("domain IS NOT NULL")
-    share = min(1.0, max_rows / max(1, rows.count()))
-    rows = rows.filter(F.pmod(F.xxhash64("text", "domain"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sizes = dict(sorted(map(tuple, rows.groupBy("domain").count().collect())))
+    # Bucket -1 stands for the text itself.
+    buckets = F.concat(F.array(F.lit(-1)), word_buckets(F.col("text")))
+    words = rows.filter("domain IS NOT NULL").select("domain", F.explode(buckets).alias("bucket"))
+    found = words.groupBy("domain", "bucket").count().collect()
+    sizes = dict(sorted((domain, n) for domain, bucket, n in found if bucket < 0))
     counts = {domain: [1.0] * BUCKETS for domain in sizes}
-    words = rows.select("domain", F.explode(word_buckets(F.col("text"))).alias("bucket"))
-    for domain, bucket, n in words.groupBy("domain", "bucket").count().collect():
-        counts[domain][bucket] += n
+    for domain, bucket, n in found:
+        if bucket >= 0:
+            counts[domain][bucket] += n
     every = [sum(column) for column in zip(*counts.values())]
-    weights = [
-        [math.log(n / sum(own)) - math.log(a / sum(every)) for n, a in zip(own, every)] for own in counts.values()
-    ]
+    all_words = sum(every)
+    weights = []
+    for own in counts.values():
+        own_words = sum(own)
+        weights.append([math.log(n / own_words) - math.log(a / all_words) for n, a in zip(own, every)])
     total = sum(sizes.values())
     return DomainClassifier(list(sizes), [n / total for n in sizes.values()], weights)
 
@@ -138,9 +140,12 @@ def fit_mixture(
 
     ``targets`` maps domains to weights; those left out get none, and without
     it all domains weigh the same. Weights of domains that hold no tokens go
-    to the others. The mixture is as large as the documents are, or, without
+    to the others, with a warning for domains without labelled texts. The mixture is as large as the documents are, or, without
     ``keep_size``, so large that no domain must shrink.
     """
+    unknown = sorted(d for d, weight in (targets or {}).items() if weight and d not in classifier.domains)
+    if unknown:
+        warnings.warn(f"no labelled texts for the target domains {unknown}; their weight goes to the others", stacklevel=2)
     n = len(classifier.domains)
     tokens = [F.col("n_tokens") * F.element_at("chances", k + 1) for k in range(n)]
     present = [float(x or 0.0) for x in profiles.agg(*map(F.sum, tokens)).first()] if n else []

@@ -289,6 +289,19 @@ def test_mixture_reaches_its_targets(spark):
     assert repeated.filter("domain = 'b'").count() == pytest.approx(160, abs=12)
 
 
+def test_mixture_knows_small_domains_of_many_labels(spark):
+    # Made up for the test: one large domain and twelve with two texts each.
+    large = spark.range(60_000).select("id", F.lit("large").alias("domain"))
+    small = spark.range(60_000, 60_024).select("id", F.concat(F.lit("small"), F.col("id") % 12).alias("domain"))
+    labelled = large.union(small).withColumn("text", F.concat_ws(" ", "domain", "id"))
+    classifier = mixture.fit_domain_classifier(labelled)
+    assert classifier.domains == sorted(["large", *(f"small{i}" for i in range(12))])
+    assert classifier.priors == [60_000 / 60_024] + [2 / 60_024] * 12
+    docs = labelled.filter("id >= 59990").withColumnRenamed("id", "doc_id")
+    with pytest.warns(UserWarning, match="unheard"):
+        mixture.document_rates(docs, docs, {"large": 1, "unheard": 1})
+
+
 def test_empty_tables(spark, scratch):
     empty = spark.createDataFrame([], SCHEMA)
     words, ranks = vocabulary("word_bpe_49k.json"), vocabulary("byte_bpe_50k.tiktoken")
