@@ -7,12 +7,17 @@ of them together. Rarity is read from a fixed-size table of counters over all
 documents; where counters blur, candidates get more but none is lost.
 
 Documents with equal sets stand for one, and those with equal size and equal
-first shingles form one group in the index. Pairs of groups must then share
-enough of their first shingles; what is left is expanded to its members and
-verified on the whole texts. That happens in two turns. The first tries only
-each shingle's smallest group against the others, which joins most of a large
-family of near copies; the second tries everything that is still apart. So a
-family never gives all of its pairs, and no link between components is missed.
+first shingles form one group in the index. Two groups are tried if the
+shingles from a shared one on, in that order, could still be enough: for the
+first shingle that two similar sets share, they are. Members of a family of
+near copies start with what they have for themselves, so those that differ too
+much never meet. What is left is expanded to its members and verified on the
+whole texts.
+
+That happens in two turns. The first tries each shingle's most central group,
+the one with the fewest shingles before it, against the others. This joins
+most of a large family of near copies; the second turn tries everything that
+is still apart, so no link between components is missed.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.components import connected_components
 from batchlens.llm.counters import BLOCKS, blocks_of, summed
+from batchlens.llm.id_filter import without_ids
 from batchlens.plans.outputs import new_output_dir, write_table
 from batchlens.sources.tables import read_table
 
@@ -95,7 +101,7 @@ def _profiles(texts: DataFrame, words: int) -> DataFrame:
 
 
 def _prefixes(texts: DataFrame, words: int, percent: int, rarity) -> DataFrame:
-    """The rarest shingles of each document, as many as a similar one must meet."""
+    """The rarest shingles of each document in order, as many as a similar one must meet."""
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = rarity.value
         for batch in batches:
@@ -105,7 +111,7 @@ def _prefixes(texts: DataFrame, words: int, percent: int, rarity) -> DataFrame:
                 take = len(found) - (percent * len(found) + 99) // 100 + 1 if len(found) else 0
                 order = np.lexsort((found, counts[(found & np.uint64(COUNTERS - 1)).astype(np.int64)]))
                 sizes.append(len(found))
-                prefixes.append(np.sort(found[order[:take]]).astype(np.int64))
+                prefixes.append(found[order[:take]].astype(np.int64))
             marks = [xxhash.xxh3_64_intdigest(p.tobytes()) for p in prefixes]
             yield pa.record_batch(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(np.array(marks, np.uint64).astype(np.int64)),
@@ -140,31 +146,39 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return pairs.join(left, "a").join(right, "b").mapInArrow(verify, "a long, b long")
 
 
-def _group_pairs(index: DataFrame, percent: int, *, first_only: bool) -> DataFrame:
-    """Pairs of groups that share enough of their first shingles.
+def _group_pairs(index: DataFrame, prefixes: DataFrame, percent: int, *, central_only: bool) -> DataFrame:
+    """Pairs of groups that could share enough shingles.
 
-    ``index``: (shingle, unit, n, rest, component), ``rest`` being the
-    shingles that a group has beyond its first ones. Groups of one component
-    aren't paired. ``first_only`` pairs each shingle's smallest group alone.
+    ``index``: (shingle, unit, n, left, component), ``left`` being the group's
+    shingles from this one on, in the common order. Groups of one component
+    aren't paired. ``central_only`` pairs each shingle's most central group
+    alone. Pairs then need enough shingles in common among their first ones,
+    which ``prefixes`` holds.
     """
     shared = index.groupBy("shingle").agg(
-        F.min("unit").alias("first"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.min(F.struct(F.col("n") - F.col("left"), "unit"))["unit"].alias("central"),
+        F.min("component").alias("low"), F.max("component").alias("high"),
     ).filter("low <> high")
-    index = index.join(shared.select("shingle", "first"), "shingle")
+    index = index.join(shared.select("shingle", "central"), "shingle")
     x, y = index.alias("x"), index.alias("y")
-    if first_only:
-        x = x.filter("unit = first")
-    total = F.col("x.n") + F.col("y.n")
-    return (
-        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.unit") < F.col("y.unit"))
-               & (F.col("x.component") != F.col("y.component"))
-               & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
-        .groupBy(F.col("x.unit").alias("a"), F.col("y.unit").alias("b"))
-        .agg(F.count(F.lit(1)).alias("met"), F.first(F.greatest("x.rest", "y.rest")).alias("rest"),
-             F.first(total).alias("total"))
-        .filter(F.col("met") + F.col("rest") >= _needed(F.col("total"), percent))
-        .select("a", "b")
+    if central_only:
+        x, once = x.filter("unit = central"), F.col("x.unit") != F.col("y.unit")
+    else:
+        # The smaller set of a pair needs more of its shingles, so fewer of its rows can bring the two together.
+        x = x.filter(F.col("left") >= _needed(2 * F.col("n"), percent))
+        once = F.struct("x.n", "x.unit") < F.struct("y.n", "y.unit")
+    enough = F.least("x.left", "y.left") >= _needed(F.col("x.n") + F.col("y.n"), percent)
+    pairs = (
+        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & once & (F.col("x.component") != F.col("y.component")) & enough)
+        .select(F.least("x.unit", "y.unit").alias("a"), F.greatest("x.unit", "y.unit").alias("b"))
+        .distinct()
     )
+    a, b = (prefixes.select(F.col("doc_id").alias(c), F.struct("n_shingles", "prefix").alias(f"of_{c}")) for c in "ab")
+    met = F.size(F.array_intersect("of_a.prefix", "of_b.prefix"))
+    rest = F.greatest(*(F.col(f"of_{c}.n_shingles") - F.size(f"of_{c}.prefix") for c in "ab"))
+    return pairs.join(a, "a").join(b, "b").filter(
+        met + rest >= _needed(F.col("of_a.n_shingles") + F.col("of_b.n_shingles"), percent)
+    ).select("a", "b")
 
 
 def near_duplicates(
@@ -204,15 +218,14 @@ def near_duplicates(
     ).select("unit", "member")
     members = write_table(members, new_output_dir(spark, "shingle_groups"))
     index = distinct.join(members.select(F.col("unit").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
-        F.explode("prefix").alias("shingle"), F.col("doc_id").alias("unit"), F.col("n_shingles").alias("n"),
-        (F.col("n_shingles") - F.size("prefix")).alias("rest"),
-    )
+        F.posexplode("prefix").alias("place", "shingle"), F.col("doc_id").alias("unit"), F.col("n_shingles").alias("n")
+    ).select("shingle", "unit", "n", (F.col("n") - F.col("place")).alias("left"))
     # Shingles that one group alone has can't bring any two together.
     met = index.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).filter("groups > 1").select("shingle")
     index = write_table(index.join(met, "shingle", "left_semi"), new_output_dir(spark, "shingle_index"))
 
     grouped = members.filter("unit <> member")
-    pairs = _group_pairs(index.withColumn("component", F.col("unit").cast("string")), percent, first_only=True)
+    pairs = _group_pairs(index.withColumn("component", F.col("unit").cast("string")), distinct, percent, central_only=True)
     links = _verified(pairs.unionAll(grouped.toDF("a", "b")), texts, words, percent)
     links = write_table(links, new_output_dir(spark, "similar_links"))
     found = write_table(connected_components(links), new_output_dir(spark, "components"))
@@ -229,7 +242,7 @@ def near_duplicates(
         "component", F.when(F.col("component") == F.col("high"), F.col("component").cast("string"))
         .otherwise(F.concat(F.lit("mixed "), "unit"))
     ).drop("high")
-    pairs = _group_pairs(whole, percent, first_only=False)
+    pairs = _group_pairs(whole, distinct, percent, central_only=False)
     inside = mixed.filter("component <> high").select(F.col("unit").alias("a"), F.col("unit").alias("b"))
     x = apart.toDF("member", "a", "component_a").withColumnRenamed("member", "x")
     y = apart.toDF("member", "b", "component_b").withColumnRenamed("member", "y")
@@ -257,6 +270,5 @@ def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     Rows without an id stay, as they are linked with nothing.
     """
     classes = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
-    dropped = classes.filter("component_id <> doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("_row"))
-    return rows.join(dropped, F.col("_row")[id_col] == F.col("_dropped"), "left_anti").select("_row.*")
+    dropped = classes.filter("component_id <> doc_id").select("doc_id").distinct()
+    return without_ids(docs, id_col, write_table(dropped, new_output_dir(docs.sparkSession, "near_copies")))

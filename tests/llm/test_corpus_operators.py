@@ -83,8 +83,22 @@ def test_queries_match_sql(spark, data_root, name, query, sql):
     assert rows(query(spark, folder), "*") == sorted(con.execute(sql).fetchall())
 
 
+def edited_family(size, edits):
+    """Made-up near copies of one text that differ from it in ``edits`` words each."""
+    rng = random.Random(edits)
+    base = [rng.choice(WORDS) + str(rng.randrange(99)) for _ in range(150)]
+    family = []
+    for i in range(size):
+        words = list(base)
+        for at in rng.sample(range(150), edits):
+            words[at] = f"own{edits}x{i}x{at}"
+        family.append(" ".join(words))
+    return family
+
+
 @pytest.mark.parametrize("words, percent", [(4, 85), (5, 80)])
 def test_near_duplicates_match_all_pairs(spark, texts, words, percent):
+    texts = texts + [text for edits in (1, 2, 3, 4) for text in edited_family(30, edits)]
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(table(spark, texts), words=words, percent=percent).collect()}
     sets = []
     for text in texts:
@@ -102,6 +116,20 @@ def test_near_duplicates_match_all_pairs(spark, texts, words, percent):
     assert component[1:6] == [0] * 5
 
 
+def test_families_that_differ_too_much_are_hardly_paired(spark, monkeypatch):
+    pairs, tried = near_duplicates._group_pairs, []
+
+    def counted(*args, **options):
+        found = pairs(*args, **options)
+        tried.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_group_pairs", counted)
+    found = near_duplicates.near_duplicates(table(spark, edited_family(300, 5)), words=4, percent=85).collect()
+    assert len({r.component_id for r in found}) == 300
+    assert sum(tried) < 600  # of 44,850 pairs, all of which share shingles
+
+
 def test_large_families_of_near_copies_become_one_class(spark):
     rng = random.Random(8)
     base = [rng.choice(WORDS) + str(rng.randrange(99)) for _ in range(200)]
@@ -289,14 +317,45 @@ def test_mixture_reaches_its_targets(spark):
     assert repeated.filter("domain = 'b'").count() == pytest.approx(160, abs=12)
 
 
+def test_mixture_rates_solve_the_least_squares_problem(spark):
+    rng = np.random.default_rng(9)
+    chances = rng.dirichlet([0.4, 0.3, 0.3], size=300)
+    tokens = rng.integers(1, 500, size=300)
+    profiles = spark.createDataFrame([(int(n), c.tolist()) for n, c in zip(tokens, chances)], "n_tokens long, chances array<double>")
+    classifier = mixture.DomainClassifier(["a", "b", "c"], [0.4, 0.3, 0.3], [])
+    found = mixture.fit_mixture(profiles, classifier, {"a": 0.2, "b": 0.3, "c": 0.5})
+    rates = np.array([r.rate for r in profiles.select(found.rate(F.col("chances")).alias("rate")).collect()])
+    amounts = (chances * tokens[:, None]).T
+    assert rates.min() >= 0
+    assert amounts @ rates == pytest.approx(np.array([0.2, 0.3, 0.5]) * tokens.sum(), rel=0.01)
+    # The same steps in plain NumPy, from a rate of 1.
+    want, present = np.ones(300), amounts.sum(axis=1)
+    for _ in range(len(found.steps)):
+        want = np.maximum(0, want - chances @ ((amounts @ want - np.array([0.2, 0.3, 0.5]) * tokens.sum()) / present))
+    assert rates == pytest.approx(want, abs=1e-3)
+
+
+def test_small_targets_of_large_domains_dont_blow_up_the_rows(spark):
+    kinds = {"a": WORDS[:6], "b": WORDS[6:]}
+    rng = random.Random(3)
+    data = [(i, " ".join(rng.choices(kinds["b" if i % 5 == 0 else "a"], k=50)), "b" if i % 5 == 0 else "a") for i in range(200)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, domain string")
+    with pytest.warns(UserWarning, match="miss their targets"):
+        repeated = mixture.repeat_to_targets(docs, docs, {"a": 0.01, "b": 0.99})
+    assert 700 <= repeated.count() <= 850
+    assert repeated.distinct().count() == 200
+
+
 def test_mixture_knows_small_domains_of_many_labels(spark):
     # Made up for the test: one large domain and twelve with two texts each.
     large = spark.range(60_000).select("id", F.lit("large").alias("domain"))
     small = spark.range(60_000, 60_024).select("id", F.concat(F.lit("small"), F.col("id") % 12).alias("domain"))
     labelled = large.union(small).withColumn("text", F.concat_ws(" ", "domain", "id"))
-    classifier = mixture.fit_domain_classifier(labelled)
+    classifier = mixture.fit_domain_classifier(labelled, id_col="id")
     assert classifier.domains == sorted(["large", *(f"small{i}" for i in range(12))])
     assert classifier.priors == [60_000 / 60_024] + [2 / 60_024] * 12
+    few = mixture.fit_domain_classifier(labelled, id_col="id", texts_per_domain=1)
+    assert (few.domains, few.priors) == (classifier.domains, classifier.priors)
     docs = labelled.filter("id >= 59990").withColumnRenamed("id", "doc_id")
     with pytest.warns(UserWarning, match="unheard"):
         mixture.document_rates(docs, docs, {"large": 1, "unheard": 1})
