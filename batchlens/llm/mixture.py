@@ -9,7 +9,8 @@ domain's present size, by projected gradient descent from a rate of 1.
 With that weighting a step of length 1 never overshoots, and a document's step
 depends on its chances alone. So rates need not be stored between steps: a
 rate is a short computation from the chances and the sums of past steps, and a
-step costs one aggregation that returns a number for each domain.
+step costs one aggregation that returns a number for each domain. Documents
+are repeated the same way, where they are read, so no text is sent anywhere.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from batchlens.sources.tables import read_table
 
 #: Hash buckets for words, in each domain's table of weights.
 BUCKETS = 4096
+#: Labelled texts whose words are counted for each domain; all of them if there are fewer.
+TEXTS_PER_DOMAIN = 2000
 
 
 def word_buckets(text: Column) -> Column:
@@ -67,22 +70,34 @@ class DomainClassifier(NamedTuple):
         return rows.withColumn("_scores", scores).withColumn(chances, F.transform("_scores", chance)).drop("_scores")
 
 
-def fit_domain_classifier(labelled: DataFrame, *, text_col: str = "text", domain_col: str = "domain") -> DomainClassifier:
-    """Count the texts and words of each domain in all labelled texts.
+def fit_domain_classifier(
+    labelled: DataFrame,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    domain_col: str = "domain",
+    texts_per_domain: int = TEXTS_PER_DOMAIN,
+) -> DomainClassifier:
+    """Count all labelled texts of each domain, and the words of some.
 
-    Every text counts, so that small domains are found in labels of any size.
+    Every label counts towards its domain's share, so that small domains are
+    found in labels of any size. Words are counted in about
+    ``texts_per_domain`` texts of each domain, chosen by a hash of the id.
     Rows with a NULL domain are not used. There may be a few hundred domains.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(domain_col).cast("string").alias("domain"))
-    # Bucket -1 stands for the text itself.
-    buckets = F.concat(F.array(F.lit(-1)), word_buckets(F.col("text")))
-    words = rows.filter("domain IS NOT NULL").select("domain", F.explode(buckets).alias("bucket"))
-    found = words.groupBy("domain", "bucket").count().collect()
-    sizes = dict(sorted((domain, n) for domain, bucket, n in found if bucket < 0))
+    rows = labelled.select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(domain_col).cast("string").alias("domain")
+    ).filter("domain IS NOT NULL")
+    sizes = dict(sorted((domain, n) for domain, n in rows.groupBy("domain").count().collect()))
+    if not sizes:
+        return DomainClassifier([], [], [])
+    shares = F.create_map(*(F.lit(x) for domain, n in sizes.items() for x in (domain, min(1.0, texts_per_domain / n))))
+    place = F.pmod(F.xxhash64(F.lit("words"), "id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chosen = rows.filter(place < F.element_at(shares, F.col("domain")))
+    words = chosen.select("domain", F.explode(word_buckets(F.col("text"))).alias("bucket"))
     counts = {domain: [1.0] * BUCKETS for domain in sizes}
-    for domain, bucket, n in found:
-        if bucket >= 0:
-            counts[domain][bucket] += n
+    for domain, bucket, n in words.groupBy("domain", "bucket").count().collect():
+        counts[domain][bucket] += n
     every = [sum(column) for column in zip(*counts.values())]
     all_words = sum(every)
     weights = []
@@ -132,7 +147,7 @@ def fit_mixture(
     targets: Mapping[str, float] | None = None,
     *,
     min_rate: float = 0.0,
-    keep_size: bool = True,
+    max_growth: float = 1.0,
     turns: int = 50,
     tolerance: float = 1e-3,
 ) -> Mixture:
@@ -140,8 +155,11 @@ def fit_mixture(
 
     ``targets`` maps domains to weights; those left out get none, and without
     it all domains weigh the same. Weights of domains that hold no tokens go
-    to the others, with a warning for domains without labelled texts. The mixture is as large as the documents are, or, without
-    ``keep_size``, so large that no domain must shrink.
+    to the others, with a warning for domains without labelled texts.
+
+    The mixture is so large that no domain must shrink, but at most
+    ``max_growth`` times as large as the documents are. Targets that can't be
+    reached, within that size or with ``min_rate``, give a warning.
     """
     unknown = sorted(d for d, weight in (targets or {}).items() if weight and d not in classifier.domains)
     if unknown:
@@ -154,7 +172,14 @@ def fit_mixture(
     if not sum(weights):
         return Mixture(classifier, [], min_rate)
     weights = [w / sum(weights) for w in weights]
-    size = sum(present) if keep_size else max(p / w for p, w in zip(present, weights) if w)
+    size, low = max(p / w for p, w in zip(present, weights) if w), 0.0
+    limit = max_growth * sum(present) * (1 + 1e-9)
+    if sum(max(min_rate * p, w * size) for p, w in zip(present, weights)) > limit:
+        # Domains that are above their targets and can't shrink take a part of the size.
+        for _ in range(60):
+            middle = (low + size) / 2
+            fits = sum(max(min_rate * p, w * middle) for p, w in zip(present, weights)) <= limit
+            low, size = (middle, size) if fits else (low, middle)
     steps: list[list[float]] = []
     reached = present
     for _ in range(turns):
@@ -166,6 +191,10 @@ def fit_mixture(
         reached = list(profiles.withColumn("rate", rate).agg(*(F.sum(t * F.col("rate")) for t in tokens)).first())
         if all(abs(r - b) <= tolerance * p for r, b, p in zip(reached, before, present)):
             break
+    shares = {d: r / (sum(reached) or 1.0) for d, r in zip(classifier.domains, reached)}
+    missed = {d: round(shares[d], 3) for d, w in zip(classifier.domains, weights) if abs(shares[d] - w) > 0.01}
+    if missed:
+        warnings.warn(f"domains miss their targets; they reach the shares {missed}", stacklevel=2)
     return Mixture(classifier, steps, min_rate)
 
 
@@ -185,7 +214,7 @@ def document_rates(
     repeated rows get equal rates. Without labelled rows every rate is 1. An
     empty table gives no rows. Other columns are not read.
     """
-    classifier = fit_domain_classifier(labelled, text_col=text_col, domain_col=domain_col)
+    classifier = fit_domain_classifier(labelled, id_col=id_col, text_col=text_col, domain_col=domain_col)
     profiles = _profiles(docs, classifier, id_col, text_col)
     mixture = fit_mixture(profiles, classifier, targets)
     rated = profiles.withColumn("rate", mixture.rate(F.col("chances")))
@@ -202,24 +231,26 @@ def repeat_to_targets(
     id_col: str = "doc_id",
     text_col: str = "text",
     domain_col: str = "domain",
+    max_growth: float = 4.0,
 ) -> DataFrame:
     """``docs`` with rows repeated so that domains reach their targets.
 
-    Every row stays at least once. What its rate has beyond whole numbers
-    becomes one more copy with that chance, decided by a hash of its id. Rows
-    that repeat an id are repeated alike, rows without one never. Columns are
+    Every row stays at least once, and the expected tokens grow to at most
+    ``max_growth`` times what they were; if that isn't enough, a warning gives
+    the shares reached. What a row's rate has beyond whole numbers becomes one
+    more copy with that chance, decided by a hash of its id, so equal rows are
+    repeated alike. Rows without an id are never repeated. Columns are
     unchanged.
     """
-    classifier = fit_domain_classifier(labelled, text_col=text_col, domain_col=domain_col)
+    classifier = fit_domain_classifier(labelled, id_col=id_col, text_col=text_col, domain_col=domain_col)
     profiles = _profiles(docs, classifier, id_col, text_col)
-    mixture = fit_mixture(profiles, classifier, targets, min_rate=1.0, keep_size=False)
-    chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    copies = profiles.filter("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max(F.floor(mixture.rate(F.col("chances")) + chance).cast("int")).alias("_copies")
-    ).filter("_copies > 1")
-    rows = docs.select(F.struct(*docs.columns).alias("_row"))
-    rows = rows.join(copies, F.col("_row")[id_col] == F.col("_id"), "left")
-    return rows.select("_row", F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1))))).select("_row.*")
+    mixture = fit_mixture(profiles, classifier, targets, min_rate=1.0, max_growth=max_growth)
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), word_buckets(F.col(text_col)).alias("_buckets"))
+    rows = classifier.with_chances(rows, "_buckets", "_chances")
+    row_id = F.col("_row")[id_col]
+    chance = F.pmod(F.xxhash64(F.lit("copies"), row_id.cast("long")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    copies = F.when(row_id.isNull(), 1).otherwise(F.floor(mixture.rate(F.col("_chances")) + chance).cast("int"))
+    return rows.select("_row", F.explode(F.sequence(F.lit(1), copies))).select("_row.*")
 
 
 def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
