@@ -32,6 +32,8 @@ SLOTS = (
     "slot long, shard long, byte_offset long, n_tokens int, ids_crc32 long, first_doc_id long, first_start long"
 )
 ROUNDS = 6
+#: The most shards that one task writes, one after the other.
+SHARDS_PER_TASK = 32
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -134,13 +136,14 @@ def write_training_order(
 
     # One count for each input partition, as many as the scan has tasks.
     counts = sequences.groupBy("part").count().orderBy("part").collect()
-    before, total = {}, 0
-    for part, count in counts:
-        before[part], total = total, total + count
+    total = sum(count for _, count in counts)
+    before = np.zeros(max((part for part, _ in counts), default=0) + 1, np.int64)
+    before[[part for part, _ in counts]] = np.cumsum([0, *(count for _, count in counts)])[:-1]
+    shared = spark.sparkContext.broadcast(before)
 
     def with_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = np.array([before[p] for p in batch["part"].to_pylist()], np.int64) + batch["number"].to_numpy()
+            numbers = shared.value[batch["part"].to_numpy()] + batch["number"].to_numpy()
             slots = training_slots(numbers, total, key)
             columns = [pa.array(slots), pa.array(slots // shard_sequences)]
             yield pa.record_batch(columns + batch.columns[2:], ["slot", "shard", *batch.schema.names[2:]])
@@ -178,9 +181,12 @@ def write_training_order(
                 "sequences": total, "shard_sequences": shard_sequences, "sequence_tokens": sequence_tokens,
                 "width": width, "key": key,
             }).encode())
-    shards = -(-total // shard_sequences)
-    sequences.mapInArrow(with_slots, "slot long, shard long, " + SEQUENCES.split(", ", 2)[2]).repartitionByRange(
-        max(1, shards), "shard"
+    # A task writes several shards where there are many.
+    shards = max(1, -(-total // shard_sequences))
+    tasks = min(shards, max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-shards // SHARDS_PER_TASK)))
+    task = F.floor(F.col("shard") * tasks / shards).cast("int")
+    sequences.mapInArrow(with_slots, "slot long, shard long, " + SEQUENCES.split(", ", 2)[2]).repartitionById(
+        tasks, task
     ).sortWithinPartitions("slot").mapInArrow(write_shards, SLOTS).write.parquet(f"{root}/index")
     return spark.read.parquet(f"{root}/index")
 
