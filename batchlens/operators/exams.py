@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -238,3 +238,38 @@ def student_progress(exams: DataFrame) -> DataFrame:
         F.min_by("score", when).alias("first_score"),
         F.max_by("score", when).alias("last_score"),
     ).filter("sittings >= 2").withColumn("change", F.col("last_score") - F.col("first_score"))
+
+
+def score_summary(exams: DataFrame) -> DataFrame:
+    """How often each score occurs, per exam centre and year: ``(exam_center_id, year, score, scores)``.
+
+    With scores of 0 to 100 a centre's year has at most 101 rows, and
+    summaries of different years, or of the same year in parts, can be put
+    together. Rows need a year of four digits and a score in that range.
+    """
+    rows = exams.select("exam_center_id", to_int("year").alias("year"), to_int("score").alias("score"))
+    usable = rows.filter("year BETWEEN 1000 AND 9999 AND score BETWEEN 0 AND 100")
+    return usable.groupBy("exam_center_id", "year", "score").agg(F.count(F.lit(1)).alias("scores"))
+
+
+def score_quartiles(summary: DataFrame) -> DataFrame:
+    """Score quartiles from :func:`score_summary`, per centre and year and, with a NULL year, over all years.
+
+    Returns ``(exam_center_id, year, scores, lower_quartile, median,
+    upper_quartile)``. A quartile is the lowest score that at least its share
+    of the rows don't exceed, so it is exact.
+    """
+    years = F.explode(F.array(F.col("year"), F.lit(None).cast("int"))).alias("year")
+    group = ["exam_center_id", "year"]
+    counts = summary.select("exam_center_id", years, "score", "scores").groupBy(*group, "score").agg(F.sum("scores").alias("scores"))
+    rising = Window.partitionBy(*group).orderBy("score")
+    placed = counts.withColumn("until", F.sum("scores").over(rising)).withColumn(
+        "total", F.sum("scores").over(Window.partitionBy(*group))
+    )
+
+    def quartile(quarters: int, name: str) -> Column:
+        return F.min(F.when(4 * F.col("until") >= quarters * F.col("total"), F.col("score"))).cast("double").alias(name)
+
+    return placed.groupBy(*group).agg(
+        F.sum("scores").alias("scores"), quartile(1, "lower_quartile"), quartile(2, "median"), quartile(3, "upper_quartile")
+    )

@@ -15,14 +15,16 @@ costs one partial row per task, not one row per occurrence.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import clean_line, code_point_length, has_ascii_letter, space_pieces
 from batchlens.operators.lookup import broadcast_if_bounded
 from batchlens.operators.ranking import top_k, top_k_per_group
+from batchlens.plans.outputs import new_output_dir, write_table
 
 # Keyword reports keep words longer than three characters.
 KEYWORD_MIN_LENGTH = 4
@@ -251,3 +253,100 @@ def lecture_index(lines: DataFrame, min_length: int = KEYWORD_MIN_LENGTH) -> Dat
     return words.groupBy("word", "course_id", "file_name").agg(
         F.count(F.lit(1)).alias("occurrences"), F.min("start").alias("first_ms")
     )
+
+
+def lecture_matches(lines: DataFrame, searches: Sequence[str], k: int = 10) -> DataFrame:
+    """The ``k`` lectures that match each search best: ``(search, rank, course_id, file_name, score)``.
+
+    A search is words with spaces between them. Rare words and lectures that
+    say them often for their length score higher (BM25); only keywords count.
+    Equal scores, rounded to six places, go by course and file name.
+
+    Each line is read once, whatever the number of searches, and only its
+    counts of the searched words are kept; lectures are ranked from those.
+    """
+    words = sorted({w for search in searches for w in search.lower().split() if len(w) >= KEYWORD_MIN_LENGTH})
+    said = F.filter(space_pieces(clean_line("line")), lambda w: code_point_length(w) >= KEYWORD_MIN_LENGTH)
+    # Lines without a letter have no words, but their lectures count.
+    said = F.when(has_ascii_letter("line"), said).otherwise(F.array().cast("array<string>"))
+
+    def times_said(word: str) -> Column:
+        return F.sum(F.size(F.filter("said", lambda w: w == word)))
+
+    found = [times_said(word).alias(f"said_{i}") for i, word in enumerate(words)]
+    lectures = write_table(
+        lines.select("course_id", "file_name", said.alias("said")).groupBy("course_id", "file_name").agg(
+            F.sum(F.size("said")).alias("length"), *found
+        ),
+        new_output_dir(lines.sparkSession, "lecture_words"),
+    )
+    n, mean_length, *spread = lectures.agg(
+        F.count(F.lit(1)), F.avg("length"), *(F.count_if(F.col(f"said_{i}") > 0) for i in range(len(words)))
+    ).first()
+
+    def score(word: str) -> Column:
+        i = words.index(word)
+        times, rarity = F.col(f"said_{i}"), math.log(1 + (n - spread[i] + 0.5) / (spread[i] + 0.5))
+        # A lecture that says a word has a length, and so has the mean.
+        return rarity * 2.2 * times / (times + 0.3 + 0.9 * F.col("length") / F.lit(mean_length or 1.0))
+
+    def scored(search: str) -> Column:
+        own = [w for w in dict.fromkeys(search.lower().split()) if w in words]
+        return F.struct(F.lit(search).alias("search"), F.round(sum(map(score, own), F.lit(0.0)), 6).alias("score"))
+
+    matches = lectures.select("course_id", "file_name", F.inline(F.array(*map(scored, searches)))).filter("score > 0")
+    best = top_k_per_group(matches, ["search"], k, [F.desc("score"), F.asc("course_id"), F.asc("file_name")])
+    return best.select("search", F.col("rank").cast("int"), "course_id", "file_name", "score")
+
+
+def related_courses(lines: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` courses most alike in subject to each: ``(course_id, rank, related_course_id, similarity)``.
+
+    Courses are compared by the cosine of their keywords' weights: how often a
+    course says a word, times the log of how few courses do. Only courses with
+    a word in common are related; equal similarities, rounded to six places,
+    go by the id.
+
+    Common words would bring every two courses together. So each course is
+    first compared through the few courses that use a word most, which gives
+    a similarity its ``k`` best ones have at least. Words that couldn't reach
+    it even together are then left out of the search for candidates, and only
+    candidates that can still reach it are compared over all words.
+    """
+    spark = lines.sparkSession
+    counts = write_table(
+        count_words(subtitle_words(lines, min_length=KEYWORD_MIN_LENGTH, keep=["course_id"]), ["course_id"]),
+        new_output_dir(spark, "course_words"),
+    )
+    courses = lines.select("course_id").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("courses")).filter(F.col("courses") < courses)
+    weight = F.col("occurrences") * F.log(F.lit(courses + 1.0) / (F.col("courses") + 1))
+    weighted = counts.join(spread, "word").select("course_id", "word", weight.alias("weight"))
+    sizes = weighted.groupBy("course_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("size"))
+    parts = weighted.join(sizes, "course_id").select("course_id", "word", (F.col("weight") / F.col("size")).alias("part"))
+    most = parts.groupBy("word").agg(F.max("part").alias("most"))
+    parts = write_table(parts.join(most, "word"), new_output_dir(spark, "course_vectors"))
+    other = parts.select(F.col("course_id").alias("related_course_id"), "word", F.col("part").alias("other_part"))
+
+    def shared(words: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+        """What the words that two courses share add to their similarity."""
+        pairs = words.join(others, ["word", *keys]).filter("course_id <> related_course_id")
+        return pairs.groupBy("course_id", "related_course_id").agg(F.sum(F.col("part") * F.col("other_part")).alias("similarity"))
+
+    by_similarity = [F.desc("similarity"), F.asc("related_course_id")]
+    leaders = top_k_per_group(other, ["word"], 2 * k, [F.desc("other_part"), F.asc("related_course_id")]).drop("rank")
+    least = top_k_per_group(shared(parts, leaders), ["course_id"], k, by_similarity).groupBy("course_id").agg(
+        # Less what rounding to six places can hide.
+        F.when(F.count(F.lit(1)) == k, F.min("similarity") - 2e-6).otherwise(0.0).alias("least")
+    )
+    rising = Window.partitionBy("course_id").orderBy(F.col("part") * F.col("most"), "word")
+    reach = F.sum(F.col("part") * F.col("most")).over(rising.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    bounded = parts.join(least, "course_id").withColumn("reach", reach)
+    left_out = bounded.filter("reach < least").groupBy("course_id").agg(F.max("reach").alias("left_out"))
+    candidates = shared(bounded.filter("reach >= least"), other).join(least, "course_id").join(left_out, "course_id", "left").filter(
+        F.col("similarity") + F.coalesce("left_out", F.lit(0.0)) >= F.col("least")
+    ).select("course_id", "related_course_id")
+    whole = shared(parts.join(candidates, "course_id"), other, "related_course_id")
+    whole = whole.withColumn("similarity", F.round("similarity", 6)).filter("similarity > 0")
+    best = top_k_per_group(whole, ["course_id"], k, by_similarity)
+    return best.select("course_id", F.col("rank").cast("int"), "related_course_id", "similarity")

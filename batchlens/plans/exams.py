@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.operators import exams
+from batchlens.plans.outputs import new_output_dir, write_table
 from batchlens.sources.tables import read_table
 
 _COLUMNS = "student_id, exam_center_id, subject, year, quarter, score, grade"
@@ -190,3 +191,26 @@ SELECT student_id, subject, count(*) AS sittings, arg_min(s, 10 * y + q) AS firs
        arg_max(s, 10 * y + q) AS last_score, arg_max(s, 10 * y + q) - arg_min(s, 10 * y + q) AS change
 FROM sittings GROUP BY student_id, subject HAVING count(*) >= 2
 """
+
+
+def center_score_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score quartiles per exam centre and year, and per centre over all years.
+
+    The counts behind them are stored by year. A new year adds its own, and
+    the figures over all years come from the stored counts alone.
+    """
+    stored = write_table(
+        exams.score_summary(_exams(spark, tables_dir)), new_output_dir(spark, "center_scores"), partition_by=["year"]
+    )
+    return exams.score_quartiles(stored)
+
+
+CENTER_SCORE_QUARTILES_SQL = f"""
+WITH usable AS (
+  SELECT exam_center_id, {int_sql('year')} AS year, {int_sql('score')} AS score FROM exam_results
+  WHERE {int_sql('year')} BETWEEN 1000 AND 9999 AND {int_sql('score')} BETWEEN 0 AND 100
+)
+SELECT exam_center_id, year, count(*) AS scores, CAST(quantile_disc(score, 0.25) AS DOUBLE) AS lower_quartile,
+       CAST(quantile_disc(score, 0.5) AS DOUBLE) AS median, CAST(quantile_disc(score, 0.75) AS DOUBLE) AS upper_quartile
+FROM usable GROUP BY GROUPING SETS ((exam_center_id, year), (exam_center_id))
+"""

@@ -218,3 +218,72 @@ WITH timed AS (
 SELECT word, course_id, file_name, count(*) AS occurrences, min(start) AS first_ms
 FROM words WHERE length(word) > 3 GROUP BY word, course_id, file_name
 """
+
+
+#: What learners look for most.
+SEARCHES = ("kafka topic offset", "docker container volume", "security token session")
+
+
+def lecture_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten lectures that match each of ``SEARCHES`` best."""
+    return keywords.lecture_matches(_lines(spark, tables_dir), SEARCHES)
+
+
+_COURSE_WORDS_CTE = r"""
+WITH cleaned AS (
+  SELECT course_id, file_name, lower(regexp_replace(line, '[^a-zA-Z\t\n\x0B\f\r ]', '', 'g')) AS c FROM subtitle_lines
+), words AS (
+  SELECT course_id, file_name, word
+  FROM (SELECT course_id, file_name, unnest(string_split(c, ' ')) AS word FROM cleaned WHERE regexp_matches(c, '[a-z]'))
+  WHERE length(word) > 3
+)"""
+
+LECTURE_SEARCH_SQL = _COURSE_WORDS_CTE + """, lectures AS (
+  SELECT l.course_id, l.file_name, count(w.word) AS length
+  FROM (SELECT DISTINCT course_id, file_name FROM subtitle_lines) l LEFT JOIN words w USING (course_id, file_name)
+  GROUP BY ALL
+), totals AS (SELECT count(*) AS n, avg(length) AS mean_length FROM lectures),
+searched AS (
+  SELECT DISTINCT search, unnest(string_split(search, ' ')) AS word
+  FROM (VALUES """ + ", ".join(f"('{s}')" for s in SEARCHES) + """) s(search)
+), said AS (
+  SELECT word, course_id, file_name, count(*) AS f FROM words
+  WHERE word IN (SELECT word FROM searched) GROUP BY ALL
+), spread AS (SELECT word, count(*) AS d FROM said GROUP BY word),
+scores AS (
+  SELECT search, course_id, file_name,
+         round(sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * length / mean_length)), 6) AS score
+  FROM searched JOIN said USING (word) JOIN spread USING (word) JOIN lectures USING (course_id, file_name), totals
+  GROUP BY ALL
+)
+SELECT search, CAST(row_number() OVER best AS INTEGER) AS rank, course_id, file_name, score FROM scores
+WINDOW best AS (PARTITION BY search ORDER BY score DESC, course_id, file_name)
+QUALIFY rank <= 10
+"""
+
+
+def related_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five courses most alike in subject to each, to recommend beside it."""
+    return keywords.related_courses(_lines(spark, tables_dir))
+
+
+RELATED_COURSES_SQL = _COURSE_WORDS_CTE + """, counts AS (
+  SELECT course_id, word, count(*) AS n FROM words GROUP BY ALL
+), weights AS (
+  SELECT course_id, word, n * ln(((SELECT count(DISTINCT course_id) FROM subtitle_lines) + 1)
+                                 / (count(*) OVER (PARTITION BY word) + 1)) AS weight
+  FROM counts
+), sizes AS (SELECT course_id, sqrt(sum(weight * weight)) AS size FROM weights GROUP BY course_id),
+pairs AS (
+  SELECT a.course_id, b.course_id AS related_course_id, sum(a.weight * b.weight) AS product
+  FROM weights a JOIN weights b ON a.word = b.word AND a.course_id <> b.course_id
+  WHERE a.weight > 0 GROUP BY ALL
+), similar_pairs AS (
+  SELECT p.course_id, related_course_id, round(product / (a.size * b.size), 6) AS similarity
+  FROM pairs p JOIN sizes a USING (course_id) JOIN sizes b ON b.course_id = related_course_id
+)
+SELECT course_id, CAST(row_number() OVER best AS INTEGER) AS rank, related_course_id, similarity
+FROM similar_pairs WHERE similarity > 0
+WINDOW best AS (PARTITION BY course_id ORDER BY similarity DESC, related_course_id)
+QUALIFY rank <= 5
+"""

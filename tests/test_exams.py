@@ -169,3 +169,15 @@ def test_center_grade_mix(odd):
     assert ec3["graded"] == 3 and ec3["share_a_plus"] == 1 / 3  # 'a+' is not A+
     assert list(exams.center_grade_mix(odd).columns) == [
         "exam_center_id", "year_value", "graded", "share_a_plus", "share_a", "share_b", "share_c", "share_f"]
+
+
+def test_quartiles_from_parts_equal_those_from_all_rows(spark):
+    rows = [("EC1", str(2005 + i % 3), str(i * 7 % 101)) for i in range(60)] + [("EC2", "2005", " 59.9"), ("EC2", "n/a", "3"), ("EC2", "2005", "101")]
+    table = spark.createDataFrame(rows, "exam_center_id string, year string, score string")
+    whole = exams.score_summary(table)
+    parts = exams.score_summary(table.filter("year <> '2006'")).unionAll(exams.score_summary(table.filter("year = '2006'")))
+    got = {(r.exam_center_id, r.year): tuple(r)[2:] for r in exams.score_quartiles(parts).collect()}
+    assert got == {(r.exam_center_id, r.year): tuple(r)[2:] for r in exams.score_quartiles(whole).collect()}
+    assert got["EC2", 2005] == got["EC2", None] == (1, 59.0, 59.0, 59.0)
+    scores = sorted(i * 7 % 101 for i in range(60))
+    assert got["EC1", None] == (60, scores[14], scores[29], scores[44])

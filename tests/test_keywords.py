@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
 from collections import Counter
 
@@ -162,3 +164,47 @@ def test_trend_takes_dates_as_lecture_numbers(spark):
     )
     stop = spark.createDataFrame([("with",)], "word string")
     assert [r.word for r in keywords.keyword_trends(lines, stop).collect()] == ["gradient"]
+
+
+def test_related_courses_match_all_pairs(spark):
+    # Made up: courses of three subjects that share common words, one without words, and two that are equal.
+    rng = random.Random(11)
+    subjects = [[f"{kind}{chr(97 + i)}word" for i in range(26)] for kind in ("alpha", "beta", "gamma")]
+    common = [f"common{chr(97 + i)}" for i in range(12)]
+    lines = []
+    for course in range(40):
+        words = rng.choices(subjects[course % 3], k=60) + rng.choices(common, k=rng.randrange(5, 90))
+        lines += [(course, " ".join(words[i : i + 9])) for i in range(0, len(words), 9)]
+    lines += [(40, "1 2 3"), *((41, line) for course, line in lines if course == 0)]
+
+    counts = {}
+    for course, line in lines:
+        own = counts.setdefault(course, Counter())
+        own.update(w for w in "".join(c for c in line if c.isalpha() or c == " ").split() if len(w) > 3)
+    spread = Counter(w for own in counts.values() for w in own)
+    weights = {c: {w: n * math.log((len(counts) + 1) / (spread[w] + 1)) for w, n in own.items()} for c, own in counts.items()}
+    sizes = {c: math.sqrt(sum(x * x for x in own.values())) for c, own in weights.items()}
+    want = {}
+    for a, own in weights.items():
+        found = [(-round(sum(x * weights[b].get(w, 0) for w, x in own.items()) / (sizes[a] * sizes[b]), 6), b)
+                 for b in weights if b != a and sizes[a] and sizes[b]]
+        for rank, (similarity, b) in enumerate(sorted(f for f in found if f[0] < 0)[:5], 1):
+            want[a, rank] = (b, -similarity)
+
+    table = spark.createDataFrame(lines, "course_id long, line string")
+    got = {(r.course_id, r.rank): (r.related_course_id, r.similarity) for r in keywords.related_courses(table).collect()}
+    assert got.keys() == want.keys()
+    assert [got[k][0] for k in sorted(got)] == [want[k][0] for k in sorted(want)]
+    assert all(abs(got[k][1] - want[k][1]) < 2e-6 for k in want)
+
+
+def test_lecture_matches_prefer_rare_words_and_short_lectures(spark):
+    lines = spark.createDataFrame(
+        [(1, "a", "kafka topic"), (1, "b", "kafka topic and many other words besides those"), (2, "a", "topic topic topic"),
+         (2, "b", "..."), (3, "a", "nothing here")], "course_id long, file_name string, line string",
+    )
+    got = keywords.lecture_matches(lines, ["kafka topic", "unheard words", "the"], k=2).collect()
+    assert [(r.search, r.rank, r.course_id, r.file_name) for r in sorted(got, key=lambda r: (r.search, r.rank))] == [
+        ("kafka topic", 1, 1, "a"), ("kafka topic", 2, 1, "b"), ("unheard words", 1, 1, "b"),
+    ]
+    assert keywords.lecture_matches(lines.limit(0), ["kafka"]).count() == 0

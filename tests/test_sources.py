@@ -7,7 +7,7 @@ import os
 import pytest
 
 from batchlens.plans.outputs import write_word_list
-from batchlens.sources.csv import read_text_csv, write_text_csv
+from batchlens.sources.csv import has_line_breaks, read_text_csv, write_text_csv
 from batchlens.sources.subtitles import read_subtitle_tree
 
 # Made-up log rows with quotes, commas, line breaks, spaces, '' and NULL.
@@ -27,6 +27,21 @@ def test_csv_round_trip_keeps_text_empty_and_null(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(ROWS, key=repr)
 
 
+def test_one_large_csv_file_is_read_by_many_tasks(spark, scratch):
+    rows = spark.range(20_000).selectExpr("CAST(id AS string) AS a", "'some, \"quoted\" text' AS b")
+    assert not has_line_breaks(rows)
+    assert has_line_breaks(spark.createDataFrame([(None, "x"), ("two\rlines", None)], "a string, b string"))
+    write_text_csv(rows.coalesce(1), f"{scratch}/csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        split = read_text_csv(spark, f"{scratch}/csv", multi_line=False)
+        assert split.rdd.getNumPartitions() > 3
+        assert split.exceptAll(rows).count() == 0 and split.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_csv_missing_required_column(spark, scratch):
     df = spark.createDataFrame([("x", "y")], "level string, other string")
     write_text_csv(df, f"{scratch}/csv")
