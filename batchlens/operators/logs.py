@@ -26,6 +26,7 @@ from batchlens.functions.parsing import (
     text_before_colon,
 )
 from batchlens.functions.text import code_point_length, space_pieces
+from batchlens.operators.running import with_running
 
 
 # ---------------------------------------------------------------- short lines
@@ -460,6 +461,51 @@ def error_message_patterns(records: DataFrame) -> DataFrame:
     )
 
 
+#: A served request: its number, path and duration in milliseconds.
+REQUEST_PATTERN = r"^request [0-9]+ (/[^\x20\x09-\x0D]*) completed in ([0-9]{1,9}) ms\z"
+
+
+def request_latencies(records: DataFrame) -> DataFrame:
+    """How long requests take, per endpoint and month.
+
+    Durations come from messages that follow :data:`REQUEST_PATTERN`; the
+    endpoint is the path without its query. Returns ``(endpoint, year,
+    month_number, requests, median_ms, p95_ms, slowest_ms)``, where the median
+    and 95th percentile are exact and always a duration that occurred.
+    Re-delivered records count once. Requests are counted per duration first,
+    so a busy endpoint is never sorted as a whole.
+    """
+    group = ["endpoint", "year", "month_number"]
+    served = records.filter(F.col("message").rlike(REQUEST_PATTERN)).select(
+        "level", "datetime", "host", "message", "arrived"
+    )
+    counts = (
+        with_event_time(served.distinct())
+        .filter(F.col("event_time").isNotNull())
+        .groupBy(
+            F.substring_index(F.regexp_extract("message", REQUEST_PATTERN, 1), "?", 1).alias("endpoint"),
+            "year",
+            "month_number",
+            F.regexp_extract("message", REQUEST_PATTERN, 2).try_cast("long").alias("ms"),
+        )
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    faster = with_running(
+        counts, "faster", "sum", F.col("n"), keys=group, position="ms", block=F.floor(F.col("ms") / 10_000)
+    )
+    up_to = F.coalesce("faster", F.lit(0)) + F.col("n")
+    totals = counts.groupBy(*group).agg(F.sum("n").alias("requests"), F.max("ms").alias("slowest_ms"))
+    return (
+        faster.join(totals, group)
+        .groupBy(*group, "requests", "slowest_ms")
+        .agg(
+            F.min(F.when(up_to * 100 >= F.col("requests") * 50, F.col("ms"))).alias("median_ms"),
+            F.min(F.when(up_to * 100 >= F.col("requests") * 95, F.col("ms"))).alias("p95_ms"),
+        )
+        .select(*group, "requests", "median_ms", "p95_ms", "slowest_ms")
+    )
+
+
 def host_level_counts(records: DataFrame) -> DataFrame:
     """Records per host and level as written: ``(host, level, total)``."""
     return records.groupBy("host", "level").agg(F.count(F.lit(1)).alias("total"))

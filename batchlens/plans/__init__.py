@@ -8,7 +8,8 @@ sits the DuckDB SQL (``*_SQL``) that states the same result, used to check it.
 
 * :mod:`~batchlens.plans.numbers`, :mod:`~batchlens.plans.logs`,
   :mod:`~batchlens.plans.keywords`, :mod:`~batchlens.plans.exams`,
-  :mod:`~batchlens.plans.visits` - reports over the tables
+  :mod:`~batchlens.plans.visits`, :mod:`~batchlens.plans.events`,
+  :mod:`~batchlens.plans.subtitles` - reports over the tables
 * :mod:`~batchlens.plans.ingest` - typed loads of CSV and text files with a
   quarantine for rejected rows
 """

@@ -305,3 +305,26 @@ SELECT regexp_replace(split_part(message, chr(10), 1), '[0-9]+', '#', 'g') AS pa
        count(*) AS total, count(DISTINCT host) AS hosts, min(event_time) AS first_seen, max(event_time) AS last_seen
 FROM dated WHERE upper(trim(level, ' ')) IN ('ERROR', 'FATAL') GROUP BY 1
 """
+
+
+def request_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 95th percentile and longest request duration per endpoint and month."""
+    return logs.request_latencies(_records(spark, tables_dir))
+
+
+REQUEST_LATENCY_REPORT_SQL = DATED_LOGS_CTE + r"""
+, requests AS (
+  SELECT DISTINCT level, datetime, host, message, arrived, year, month_number,
+         regexp_extract(message, '^request [0-9]+ (/[^\x20\x09-\x0D?]*)', 1) AS endpoint,
+         CAST(regexp_extract(message, '([0-9]+) ms$', 1) AS BIGINT) AS ms
+  FROM months WHERE event_time IS NOT NULL
+   AND regexp_full_match(message, 'request [0-9]+ /[^\x20\x09-\x0D]* completed in [0-9]{1,9} ms')
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY endpoint, year, month_number ORDER BY ms) AS k,
+         count(*) OVER (PARTITION BY endpoint, year, month_number) AS n
+  FROM requests
+)
+SELECT endpoint, year, month_number, count(*) AS requests, min(ms) FILTER (100 * k >= 50 * n) AS median_ms,
+       min(ms) FILTER (100 * k >= 95 * n) AS p95_ms, max(ms) AS slowest_ms
+FROM ranked GROUP BY endpoint, year, month_number
+"""

@@ -9,9 +9,9 @@ import os
 import duckdb
 import pytest
 
-from batchlens.plans import exams, keywords, logs, numbers, visits
+from batchlens.plans import events, exams, keywords, logs, numbers, subtitles, visits
 
-JOB_MODULES = (numbers, logs, keywords, exams, visits)
+JOB_MODULES = (numbers, logs, keywords, exams, visits, events, subtitles)
 ORDERED = {
     "monthly_log_report": None,
     "level_year_month_report": ("year", "month_number"),
