@@ -6,7 +6,8 @@ each vote is right is estimated from how the votes agree over all documents
 of votes gets a probability of being good. A linear scorer then learns these
 probabilities from the shapes of the words, which every text has, and from how
 much of the text repeats itself, and decides. As a corpus may hold few texts
-that repeat a phrase, the scorer also learns from phrases pasted many times.
+that repeat a phrase, the scorer also learns from phrases pasted many times,
+which the same checks judge.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ _SIGNS = re.compile(rb"[^aA0.,;:!?'\"()-]")
 FEW = 10
 #: Words in a row that make a repeated phrase; clean texts seldom repeat so many, even long ones.
 RUN_WORDS = 4
+#: Words whose variety is judged together, as longer texts repeat more of their words.
+SPAN_WORDS = 1000
 #: Share of words from which a check says junk, and up to which it says good.
 CHECKS = {
     "odd_signs": (0.10, 0.02),
@@ -79,6 +82,13 @@ def repetition(words: list[bytes]) -> float:
     return max(again, 1 - 2 * len(np.unique(runs)) / starts)
 
 
+def sameness(words: list[bytes]) -> float:
+    """How few different words the text uses, as the mean over spans of equal length."""
+    spans = -(-len(words) // SPAN_WORDS)
+    cuts = [len(words) * i // spans for i in range(spans + 1)]
+    return sum(1 - (len(set(words[a:b])) + FEW) / (b - a + FEW) ** 0.9 for a, b in zip(cuts, cuts[1:])) / spans
+
+
 def pasted(text: str) -> str:
     """A phrase of 2 to 50 words of the text, pasted 5 to 100 times; the text's hash chooses which."""
     words, pick = text.split(), xxhash.xxh3_64_intdigest(text.encode())
@@ -99,7 +109,7 @@ def measure(text: str | None, slots: _Slots) -> tuple[np.ndarray, np.ndarray, np
     kinds, counts = np.unique(found, return_counts=True)
     odd, capitals, no_letters, doubled = ((kinds >> i & 1) @ counts / (n + FEW) for i in range(4))
     repeated = again * n / (n + FEW)
-    shares = np.array([odd, capitals, no_letters, repeated, doubled, 1 - (len(set(words)) + FEW) / (n + FEW) ** 0.9])
+    shares = np.array([odd, capitals, no_letters, repeated, doubled, sameness(words)])
     used, which = np.unique(kinds >> 4, return_inverse=True)
     counts = np.bincount(which, counts)
     # Slot 0 holds the share that repeats.
@@ -114,18 +124,18 @@ def votes(shares: np.ndarray) -> int:
     )
 
 
-def chance_of_good(patterns: np.ndarray, counts: np.ndarray, turns: int = 100) -> np.ndarray:
-    """How likely each combination of votes belongs to a good document.
+def chance_of_good(counts: np.ndarray, turns: int = 100) -> np.ndarray:
+    """How likely each combination of votes, seen ``counts`` times, belongs to a good document.
 
     Each class gives each check's votes with its own probabilities. These and
     the classes' sizes are estimated in turns with the chance of each class,
     from the start that most votes are right.
     """
-    ballots = patterns[:, None] // 3 ** np.arange(len(CHECKS)) % 3
+    ballots = np.arange(len(counts))[:, None] // 3 ** np.arange(len(CHECKS)) % 3
     good = np.clip(((ballots == 2).sum(axis=1) + 0.5) / ((ballots > 0).sum(axis=1) + 1.0), 0.05, 0.95)
     good = np.where((ballots == 1).any(axis=1), np.minimum(good, 0.5), good)
     for _ in range(turns):
-        log_odds = np.zeros(len(patterns))
+        log_odds = np.zeros(len(counts))
         for weight, sign in ((counts * good, 1), (counts * (1 - good), -1)):
             log_odds += sign * np.log(weight.sum() + 1)
             for check in range(len(CHECKS)):
@@ -178,17 +188,18 @@ def quality_scores(
         yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["pattern", "n"])
 
     tally = docs.select(text).mapInArrow(vote, "pattern long, n long").groupBy("pattern").agg(F.sum("n")).collect()
-    patterns, counts = np.array(sorted(map(tuple, tally)), np.int64).reshape(-1, 2).T
-    good = dict(zip(patterns.tolist(), chance_of_good(patterns, counts).tolist()))
+    counts = np.zeros(3 ** len(CHECKS), np.int64)
+    for row in tally:
+        counts[row[0]] = row[1]
+    good = chance_of_good(counts)
     share = min(1.0, training_rows / max(1, counts.sum()))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = _Slots()
         for batch in batches:
             texts = [t.as_py() for t in batch[0] if (t.as_py() or "").strip()]
-            found = [measure(t, slots) for t in texts]
-            chances = [good[votes(f[0])] for f in found] + [0.0] * len(texts)
-            found += [measure(pasted(t), slots) for t in texts]
+            found = [measure(t, slots) for t in texts + [pasted(t) for t in texts]]
+            chances = [good[votes(f[0])] for f in found]
             yield pa.record_batch(
                 [pa.array([f[1] for f in found], pa.list_(pa.int64())), pa.array([f[2] for f in found], pa.list_(pa.float64())),
                  pa.array(chances, pa.float64())], ["slots", "weights", "good"],

@@ -268,6 +268,21 @@ def test_quality_rejects_repeated_phrases(spark, data_root):
     assert sum(i < -100 for i in kept) >= 47
 
 
+def test_quality_keeps_long_varied_texts(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").filter("quality = 1")
+    clean = [r.text for r in docs.join(labels, "doc_id", "left_semi").orderBy("doc_id").collect()]
+    # Made up for the test: clean texts joined in random order, and a page pasted many times.
+    rng = random.Random(6)
+    long = [(-1 - i, " ".join(rng.choices(clean, k=k))) for i, k in enumerate((30, 100, 300))]
+    page = (-10, " ".join(clean[:10] * 60))
+    for _, text in long:
+        assert quality.sameness(text.encode().split()) < quality.CHECKS["few_words"][0]
+    found = quality.quality_scores(docs.union(spark.createDataFrame([*long, page], docs.schema))).filter("doc_id < 0")
+    assert {r.doc_id: r.quality_kept for r in found.collect()} == {-1: True, -2: True, -3: True, -10: False}
+
+
 def test_language_model_prefers_texts_like_the_target(spark):
     rng = random.Random(4)
     kinds = [WORDS[:6], WORDS[6:]]
