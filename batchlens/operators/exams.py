@@ -9,9 +9,11 @@ written, with NULL forming its own group.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -273,3 +275,86 @@ def score_quartiles(summary: DataFrame) -> DataFrame:
     return placed.groupBy(*group).agg(
         F.sum("scores").alias("scores"), quartile(1, "lower_quartile"), quartile(2, "median"), quartile(3, "upper_quartile")
     )
+
+
+def _subject_links(students: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per pair of subjects, how strongly a batch's students tie them together."""
+    for batch in students:
+        cells = batch["cells"].flatten()
+        subject, exams, total = (cells.field(name) for name in ("subject", "exams", "total"))
+        names, column = np.unique(subject.to_numpy(zero_copy_only=False).astype(object), return_inverse=True)
+        row = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths().to_numpy())
+        counts = np.zeros((len(batch), len(names)))
+        counts[row, column] = exams.to_numpy()
+        sums = np.bincount(row, total.to_numpy(), len(batch))
+        share = counts / counts.sum(axis=1, keepdims=True)
+        ties = counts.T @ share
+        one, other = np.nonzero(ties)
+        own = one == other
+        yield pa.record_batch(
+            [pa.array(names[one], pa.string()), pa.array(names[other], pa.string()), pa.array(ties[one, other]),
+             pa.array(np.where(own, (share.T @ sums)[one], 0.0))],
+            ["subject", "other", "tie", "expected"],
+        )
+
+
+def subject_difficulty(exams: DataFrame, max_subjects: int = 1000) -> DataFrame:
+    """Mean score per subject, as taken and as if all subjects had equally able students.
+
+    A score is taken as the student's ability plus the subject's level, and
+    both are fitted by least squares over all rows. Subjects can be compared
+    where students link them, directly or through other subjects; over the
+    rows of such a set abilities average 0. Returns ``(subject, exams,
+    students, mean_score, adjusted_mean)``; the lower ``adjusted_mean``, the
+    harder the subject.
+
+    Rows need a student, a subject and a score of 0 to 100; repeated rows each
+    count. Case and surplus spaces don't tell subjects apart. Abilities are
+    eliminated student by student in the tasks. What is left is one equation
+    per subject, solved on the driver, so more than ``max_subjects`` subjects
+    raise a ValueError.
+    """
+    subject = F.lower(F.regexp_replace(F.trim("subject"), " +", " "))
+    rows = exams.select("student_id", subject.alias("subject"), to_int("score").alias("score")).filter(
+        "student_id IS NOT NULL AND subject <> '' AND score BETWEEN 0 AND 100"
+    )
+    cells = rows.groupBy("student_id", "subject").agg(
+        F.count(F.lit(1)).alias("exams"), F.sum("score").alias("total")
+    )
+    subjects = cells.groupBy("subject").agg(
+        F.sum("exams").alias("exams"), F.count(F.lit(1)).alias("students"), F.sum("total").alias("total")
+    )
+    known = subjects.orderBy("subject").limit(max_subjects + 1).toPandas()
+    if len(known) > max_subjects:
+        raise ValueError(f"more than {max_subjects} subjects")
+
+    links = cells.groupBy("student_id").agg(
+        F.collect_list(F.struct("subject", "exams", "total")).alias("cells")
+    ).select("cells").mapInArrow(_subject_links, "subject string, other string, tie double, expected double")
+    links = links.groupBy("subject", "other").agg(F.sum("tie").alias("tie"), F.sum("expected").alias("expected")).toPandas()
+
+    place = {name: i for i, name in enumerate(known["subject"])}
+    one, other = links["subject"].map(place).to_numpy(int), links["other"].map(place).to_numpy(int)
+    count, total = known["exams"].to_numpy(float), known["total"].to_numpy(float)
+    ties = np.zeros((len(known), len(known)))
+    ties[one, other] = links["tie"]
+    expected = np.bincount(one, links["expected"], len(known))
+    levels = _subject_levels(count, total, ties, expected)
+    return exams.sparkSession.createDataFrame(
+        [
+            (name, int(n), int(students), float(t / n), float(level))
+            for name, n, students, t, level in zip(known["subject"], count, known["students"], total, levels)
+        ],
+        "subject string, exams bigint, students bigint, mean_score double, adjusted_mean double",
+    )
+
+
+def _subject_levels(count: np.ndarray, total: np.ndarray, ties: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Solve for the subjects' levels, each linked set's rows keeping their total score."""
+    linked = ties > 0
+    while (wider := linked @ linked).sum() > linked.sum():
+        linked = wider
+    size = linked @ count
+    # Levels of a linked set are known but for a constant, which its total score settles.
+    settle = linked * np.outer(count, count) / size[:, None]
+    return np.linalg.solve(np.diag(count) - ties + settle, total - expected + count * (linked @ total) / size)

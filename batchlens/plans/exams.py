@@ -214,3 +214,8 @@ SELECT exam_center_id, year, count(*) AS scores, CAST(quantile_disc(score, 0.25)
        CAST(quantile_disc(score, 0.5) AS DOUBLE) AS median, CAST(quantile_disc(score, 0.75) AS DOUBLE) AS upper_quartile
 FROM usable GROUP BY GROUPING SETS ((exam_center_id, year), (exam_center_id))
 """
+
+
+def subject_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How hard each subject is, allowing for how able the students are who sit it."""
+    return exams.subject_difficulty(_exams(spark, tables_dir))

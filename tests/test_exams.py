@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,3 +182,37 @@ def test_quartiles_from_parts_equal_those_from_all_rows(spark):
     assert got["EC2", 2005] == got["EC2", None] == (1, 59.0, 59.0, 59.0)
     scores = sorted(i * 7 % 101 for i in range(60))
     assert got["EC1", None] == (60, scores[14], scores[29], scores[44])
+
+
+def test_subject_difficulty_solves_the_least_squares_problem(spark):
+    rng = np.random.default_rng(4)
+    # Made-up scores: subjects a to e share students, f and g share others, and h stands alone.
+    rows = [(f"s{i}", "abcde"[int(j)], int(rng.integers(0, 101))) for i in range(40) for j in rng.integers(0, 5, 1 + i % 4)]
+    rows += [(f"t{i}", "fg"[i % 2 if i < 6 else j], 10 * i + j) for i in range(9) for j in range(2)] + [("u", "h", 30), ("u", "h", 41)]
+    odd = [("s1", None, "5"), ("s1", "  ", "5"), ("s1", "a", "101"), ("s1", "b", "abs"), ("s2", "z", None)]
+    spelled = [(s, f"  {t.upper()} " if i % 3 else t, f" {score}.9") for i, (s, t, score) in enumerate(rows) if score < 100]
+    rows = [r for r in rows if r[2] < 100]
+    table = spark.createDataFrame(spelled + odd, "student_id string, subject string, score string")
+    got = {r.subject: r for r in exams.subject_difficulty(table.repartition(5)).collect()}
+
+    students, subjects = sorted({r[0] for r in rows}), sorted({r[1] for r in rows})
+    design = np.zeros((len(rows), len(students) + len(subjects)))
+    for i, (student, subject, _) in enumerate(rows):
+        design[i, [students.index(student), len(students) + subjects.index(subject)]] = 1
+    solution = np.linalg.lstsq(design, np.array([r[2] for r in rows], float), rcond=None)[0]
+    for linked in ("abcde", "fg", "h"):
+        ability = np.mean([solution[students.index(r[0])] for r in rows if r[1] in linked])
+        for subject in linked:
+            mine = [r for r in rows if r[1] == subject]
+            r = got[subject]
+            assert (r.exams, r.students) == (len(mine), len({m[0] for m in mine}))
+            assert math.isclose(r.mean_score, np.mean([m[2] for m in mine]))
+            assert math.isclose(r.adjusted_mean, solution[len(students) + subjects.index(subject)] + ability, abs_tol=1e-8)
+    assert sorted(got) == subjects
+
+
+def test_subject_difficulty_of_no_rows_and_of_too_many_subjects(spark):
+    table = spark.createDataFrame([("1", "a", "5"), ("1", "b", "5")], "student_id string, subject string, score string")
+    assert exams.subject_difficulty(table.filter("false")).count() == 0
+    with pytest.raises(ValueError, match="more than 1 subjects"):
+        exams.subject_difficulty(table, max_subjects=1)
