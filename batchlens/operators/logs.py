@@ -15,7 +15,7 @@ than one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.parsing import (
@@ -317,52 +317,51 @@ def error_bursts(
     )
 
 
-def host_silences(records: DataFrame, bucket: str = "minute") -> DataFrame:
+def host_silences(records: DataFrame, bucket: str = "hour") -> DataFrame:
     """Each host's longest silence: the largest gap between consecutive records.
 
     Records need a valid datetime and a host. Returns ``(host, records,
     longest_gap_seconds, silence_start, silence_end)``; the gap is NULL for
     a host with one record, and ties go to the earliest silence.
 
-    Records are put in order only within (host, ``bucket``) groups, so no
-    window ever holds more than one bucket of one host, however busy the
-    host. Gaps that cross buckets come from each bucket's first and last
-    time, ordered per host over one small row per bucket.
+    The log is read once. Each (host, ``bucket``) group is combined before the
+    shuffle to its distinct times, at most one for each of its seconds, so
+    repeated and crowded records never travel. A host's buckets then follow
+    each other as one small row each, however busy the host.
     """
     times = with_event_time(records).filter(
         F.col("event_time").isNotNull() & F.col("host").isNotNull()
     ).select("host", "event_time", _period_start("event_time", bucket).alias("bucket"))
 
-    in_bucket = Window.partitionBy("host", "bucket").orderBy("event_time")
-    inner = (
-        times.withColumn("previous", F.lag("event_time").over(in_bucket))
-        .filter(F.col("previous").isNotNull())
-        .select("host", F.col("previous").alias("start"), F.col("event_time").alias("end"))
-    )
+    # The least of these structs is the longest silence, and the earliest of equally long ones.
+    silence = "struct(-CAST(CAST({1} - {0} AS INTERVAL SECOND) AS BIGINT) AS shortness, {0} AS start, {1} AS end)"
     buckets = times.groupBy("host", "bucket").agg(
-        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n")
-    )
-    across = (
-        buckets.withColumn("start", F.lag("last").over(Window.partitionBy("host").orderBy("bucket")))
-        .filter(F.col("start").isNotNull())
-        .select("host", "start", F.col("first").alias("end"))
-    )
-    gaps = inner.unionByName(across).withColumn(
-        "gap", _seconds_between("start", "end")
-    )
-    longest = gaps.groupBy("host").agg(
-        F.min_by(
-            F.struct("gap", F.col("start").alias("s"), F.col("end").alias("e")),
-            F.struct((-F.col("gap")).alias("longest_first"), F.col("start").alias("earliest_first")),
-        ).alias("g")
-    )
-    counts = buckets.groupBy("host").agg(F.sum("n").alias("records"))
-    return counts.join(longest, "host", "left").select(
+        F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set("event_time")).alias("times")
+    ).select(
+        "host", "bucket", "n",
+        F.element_at("times", 1).alias("first"),
+        F.element_at("times", -1).alias("last"),
+        F.expr(
+            "array_min(zip_with(slice(times, 1, size(times) - 1), slice(times, 2, size(times)), "
+            f"(a, b) -> {silence.format('a', 'b')}))"
+        ).alias("inside"),
+    )
+    before = F.lag("last").over(Window.partitionBy("host").orderBy("bucket"))
+    hosts = buckets.withColumn("before", before).withColumn(
+        "between", F.expr(f"IF(before IS NULL, NULL, {silence.format('before', 'first')})")
+    ).groupBy("host").agg(
+        F.sum("n").alias("records"),
+        F.min(F.least("inside", "between")).alias("longest"),
+        F.min("first").alias("first"),
+    )
+    # Records that all bear the same time follow each other without a gap.
+    at_once = F.expr(f"IF(records > 1, {silence.format('first', 'first')}, NULL)")
+    return hosts.withColumn("longest", F.coalesce("longest", at_once)).select(
         "host",
         "records",
-        F.col("g.gap").alias("longest_gap_seconds"),
-        F.col("g.s").alias("silence_start"),
-        F.col("g.e").alias("silence_end"),
+        (-F.col("longest.shortness")).alias("longest_gap_seconds"),
+        F.col("longest.start").alias("silence_start"),
+        F.col("longest.end").alias("silence_end"),
     )
 
 

@@ -245,6 +245,7 @@ def test_host_silences_brute_force(spark):
         "a.example": ["2016-1-1 10:0:0", "2016-1-1 10:0:30", "2016-1-1 10:5:30", "2016-1-1 10:10:30",
                       "2016-1-2 0:0:0", "2016-1-2 0:0:1", "2016-1-2 0:0:1"],
         "b.example": ["2016-3-1 1:1:1"],
+        "c.example": ["2016-3-1 1:1:1"] * 3,
     }
     rows = [("INFO", t, h, None, None) for h, ts in stamps.items() for t in ts]
     rows += [("INFO", "bad", "a.example", None, None), ("INFO", "2016-1-9 0:0:0", None, None, None)]
@@ -258,6 +259,7 @@ def test_host_silences_brute_force(spark):
     best = max(gaps, key=lambda g: (g[0], -g[1].timestamp()))
     assert got["a.example"] == (len(a), int(best[0]), best[1], best[2])
     assert got["b.example"] == (1, None, None, None)
+    assert got["c.example"] == (3, 0, parse("2016-3-1 1:1:1"), parse("2016-3-1 1:1:1"))
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
