@@ -103,8 +103,14 @@ class ByteEncoder:
             os.path.basename(path), pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
         self.parts = _Remember(lambda part: pack(self.encoding.encode_ordinary(part)))
+        # Words after a space, kept without it; those after a line break keep the break.
+        self.words = _Remember(lambda word: self.parts.encode(word if word[0] == "\n" else " " + word))
 
     def __call__(self, text: str) -> bytes:
+        # Most texts have one space or line break between words, and are cut there without a pattern.
+        if text and " ".join(text.split()) == text.replace("\n", " "):
+            first, *words = text.replace("\n", " \n").split(" ")
+            return self.parts[first] + b"".join(map(self.words.__getitem__, words))
         return b"".join(map(self.parts.__getitem__, spaced_parts(text)))
 
 

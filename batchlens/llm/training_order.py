@@ -31,7 +31,13 @@ SEQUENCES = "part long, number long, n_tokens int, first_doc_id long, first_star
 SLOTS = (
     "slot long, shard long, byte_offset long, n_tokens int, ids_crc32 long, first_doc_id long, first_start long"
 )
+#: Sequences on their way to one task: what the index needs of each, and the ids of all, compressed.
+BLOCKS = (
+    "task int, sequences array<struct<slot: long, n_tokens: int, first_doc_id: long, first_start: long>>, ids binary"
+)
 ROUNDS = 6
+#: Level of zstd for stored and for shuffled ids; higher ones take much longer and save little.
+ZSTD_LEVEL = 6
 #: The most shards that one task writes, one after the other.
 SHARDS_PER_TASK = 32
 
@@ -131,7 +137,9 @@ def write_training_order(
     cut_sequences(
         docs, vocabulary_path, id_col=id_col, text_col=text_col, end_id=end_id,
         sequence_tokens=sequence_tokens, width=width,
-    ).write.option("compression", "zstd").parquet(f"{root}/sequences")
+    ).write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", ZSTD_LEVEL).parquet(
+        f"{root}/sequences"
+    )
     sequences = spark.read.parquet(f"{root}/sequences")
 
     # One count for each input partition, as many as the scan has tasks.
@@ -141,12 +149,43 @@ def write_training_order(
     before[[part for part, _ in counts]] = np.cumsum([0, *(count for _, count in counts)])[:-1]
     shared = spark.sparkContext.broadcast(before)
 
-    def with_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A task writes several shards where there are many.
+    shards = max(1, -(-total // shard_sequences))
+    tasks = min(shards, max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-shards // SHARDS_PER_TASK)))
+
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give sequences their slots and compress those for the same task together."""
+        codec = pa.Codec("zstd", ZSTD_LEVEL)
         for batch in batches:
             numbers = shared.value[batch["part"].to_numpy()] + batch["number"].to_numpy()
             slots = training_slots(numbers, total, key)
-            columns = [pa.array(slots), pa.array(slots // shard_sequences)]
-            yield pa.record_batch(columns + batch.columns[2:], ["slot", "shard", *batch.schema.names[2:]])
+            order = np.argsort(slots)
+            task = slots[order] // shard_sequences * tasks // shards
+            starts = np.flatnonzero(np.diff(task, prepend=-1))
+            bounds = [*starts.tolist(), len(task)]
+            names = ["n_tokens", "first_doc_id", "first_start"]
+            rows = pa.StructArray.from_arrays(
+                [pa.array(slots[order]), *(batch[name].take(pa.array(order)) for name in names)], ["slot", *names]
+            )
+            ids = [batch["ids"][at].as_buffer() for at in order.tolist()]
+            yield pa.record_batch(
+                [pa.array(task[starts], pa.int32()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), rows),
+                 pa.array([codec.compress(b"".join(ids[a:b]), asbytes=True) for a, b in zip(bounds, bounds[1:])],
+                          pa.binary())],
+                ["task", "sequences", "ids"],
+            )
+
+    def from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            for rows, packed in zip(batch["sequences"], batch["ids"]):
+                slot, *others = rows.values.flatten()
+                ids = codec.decompress(packed.as_buffer(), len(slot) * record, asbytes=True)
+                yield pa.record_batch(
+                    [slot, pa.array(slot.to_numpy() // shard_sequences), *others,
+                     pa.array([ids[at : at + record] for at in range(0, len(ids), record)], pa.binary())],
+                    ["slot", "shard", "n_tokens", "first_doc_id", "first_start", "ids"],
+                )
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(f"{root}/shards")
@@ -181,12 +220,8 @@ def write_training_order(
                 "sequences": total, "shard_sequences": shard_sequences, "sequence_tokens": sequence_tokens,
                 "width": width, "key": key,
             }).encode())
-    # A task writes several shards where there are many.
-    shards = max(1, -(-total // shard_sequences))
-    tasks = min(shards, max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-shards // SHARDS_PER_TASK)))
-    task = F.floor(F.col("shard") * tasks / shards).cast("int")
-    sequences.mapInArrow(with_slots, "slot long, shard long, " + SEQUENCES.split(", ", 2)[2]).repartitionById(
-        tasks, task
+    sequences.mapInArrow(to_blocks, BLOCKS).repartitionById(tasks, F.col("task")).mapInArrow(
+        from_blocks, "slot long, shard long, " + SEQUENCES.split(", ", 2)[2]
     ).sortWithinPartitions("slot").mapInArrow(write_shards, SLOTS).write.parquet(f"{root}/index")
     return spark.read.parquet(f"{root}/index")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import math
 import os
@@ -238,6 +239,26 @@ def test_training_order_round_trip(spark, texts, scratch):
     assert back[: len(want)].tolist() == want and set(back[len(want) :].tolist()) <= {50256}
 
 
+def test_byte_encoder_keeps_every_kind_of_white_space():
+    encode, rng = encoder(vocabulary("byte_bpe_50k.tiktoken")), random.Random(1)
+    pieces = ["a", "foo", "1", "'s", "é", "!", " ", " ", " ", "\n", "\n", "\t", "\r", "\x1c", "\x85"]
+    for _ in range(5000):
+        text = "".join(rng.choices(pieces, k=rng.randrange(9)))
+        assert np.frombuffer(encode(text), "<u4").tolist() == encode.encoding.encode_ordinary(text)
+
+
+def test_training_order_shuffles_less_than_it_writes(spark, data_root, scratch):
+    def shuffled() -> dict[str, int]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {f: os.path.getsize(f) for root in folders for f in glob.glob(f"{root}/*/shuffle_*.data")}
+
+    docs, before = read_table(spark, os.path.join(data_root, "sf0.01"), "documents"), shuffled()
+    training_order.write_training_order(docs, vocabulary("byte_bpe_50k.tiktoken"), f"{scratch}/order")
+    new = sum(size for f, size in shuffled().items() if f not in before)
+    written = sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/order/shards/*.bin"))
+    assert 0 < new < 0.72 * written
+
+
 @pytest.mark.parametrize("total", [1, 2, 3, 1000, 4097])
 def test_training_slots_are_a_permutation(total):
     assert sorted(training_order.training_slots(np.arange(total), total, 9).tolist()) == list(range(total))
