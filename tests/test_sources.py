@@ -42,6 +42,15 @@ def test_one_large_csv_file_is_read_by_many_tasks(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_csv_files_stay_small_when_one_task_writes_many_rows(spark, scratch):
+    rows = spark.range(0, 250_000, numPartitions=1).selectExpr("CAST(id AS string) AS a", "'same\\ntrace' AS b")
+    write_text_csv(rows, f"{scratch}/csv")
+    back = read_text_csv(spark, f"{scratch}/csv")
+    per_file = [r["count"] for r in back.groupBy("_metadata.file_path").count().collect()]
+    assert sorted(per_file) == [50_000, 100_000, 100_000]
+    assert back.exceptAll(rows).isEmpty()
+
+
 def test_csv_missing_required_column(spark, scratch):
     df = spark.createDataFrame([("x", "y")], "level string, other string")
     write_text_csv(df, f"{scratch}/csv")
